@@ -1,0 +1,68 @@
+"""A day-partitioned landed point table kept current by idempotent merges.
+
+Each merge first records its rows in an arrivals log (``arrivals/day=/batch=``),
+overwriting only its own batch's folders, and then rebuilds the landed days it
+touched from every arrival of those days. Replaying a batch after a failure
+writes the same arrivals and rebuilds the same days, so a stop at any point
+neither loses nor repeats a row, whatever the order of batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from loadlens.operators.dims import collect_bounded, ensure_checkpoint_dir
+from loadlens.sources.points import POINT_COLUMNS, POINT_KEY, land_points
+
+MAX_DAYS_PER_BATCH = 100_000
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's tables under the cluster's checkpoint folder."""
+    ensure_checkpoint_dir(spark)
+    root = spark.sparkContext.getCheckpointDir()
+    return f"{root.rstrip('/')}/loadlens-{name}-{uuid.uuid4().hex}"
+
+
+def arrivals_path(root: str) -> str:
+    return f"{root}/arrivals"
+
+
+def landed_path(root: str) -> str:
+    return f"{root}/landed"
+
+
+def merge_batches(raw: DataFrame, root: str) -> list:
+    """Merge raw point rows carrying a ``batch`` column into the landed table under
+    ``root``; every batch is logged under its own id. Returns the days touched."""
+    spark = raw.sparkSession
+    latest = F.max(F.struct("received_at", "value")).alias("_l")
+    rows = raw.groupBy("batch", *POINT_KEY).agg(latest).select(
+        *POINT_KEY, F.col("_l.value").alias("value"), F.col("_l.received_at").alias("received_at"),
+        F.to_date("ts").alias("day"), F.col("batch").cast("string").alias("batch"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(arrivals_path(root)))
+    days = [r.day for r in collect_bounded(rows.select("day").distinct(), MAX_DAYS_PER_BATCH, "batch days")]
+    if days:
+        rebuild_days(spark, root, days)
+    return days
+
+
+def merge_batch(batch: DataFrame, root: str, batch_id: str) -> list:
+    """Merge one batch of raw point rows under id ``batch_id``; returns the days touched."""
+    return merge_batches(batch.select(*POINT_COLUMNS).withColumn("batch", F.lit(str(batch_id))), root)
+
+
+def rebuild_days(spark: SparkSession, root: str, days: list) -> None:
+    """Recompute the landed rows of ``days`` from the arrivals log."""
+    arrivals = spark.read.parquet(arrivals_path(root)).filter(F.col("day").isin(days))
+    landed = land_points(arrivals.select(*POINT_COLUMNS))
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(landed_path(root)))
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table in the column order of the point contract."""
+    return spark.read.parquet(landed_path(root)).select(*POINT_COLUMNS, "day")
