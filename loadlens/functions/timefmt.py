@@ -8,18 +8,22 @@ from pyspark.sql import Column, functions as F
 
 from loadlens.config import LOCAL_FORMAT
 
-_EPOCH = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
 _LOCAL_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def from_epoch_micros(us: Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
-    return F.timestamp_add("MICROSECOND", us, _EPOCH)
+    return F.timestamp_add("MICROSECOND", us, _epoch())
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -30,6 +30,13 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Compute a control-sized result once and keep it as a local table, so the
+    plans that use it many times (counts, joins, grids) do not recompute it."""
+    rows = collect_bounded(df, max_rows, what)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable directory.
 

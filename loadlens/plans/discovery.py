@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loadlens.config import LABEL_PREFIX, LOOKBACK_SECONDS
 from loadlens.functions import column_label
-from loadlens.operators.dims import broadcast_if_small
+from loadlens.operators.dims import broadcast_if_small, materialize_small
 from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_sources
 from loadlens.sources.control import load_selections, load_targets, pattern_regex
 from loadlens.sources.points import land_points
@@ -85,7 +85,7 @@ def discover_metrics_of(points: DataFrame, targets: DataFrame, selection_lines:
         live = points.sparkSession.createDataFrame([], "endpoint string, database string, measurement string, n_hosts bigint")
     else:
         live = live_measurements(points, targets, as_of, lookback_seconds)
-    return discover_metrics_from(selections, live)
+    return materialize_small(discover_metrics_from(selections, live), 1_000_000, "resolved selections")
 
 
 def write_resolved_lists(resolved: DataFrame, path: str) -> None:

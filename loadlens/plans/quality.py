@@ -93,3 +93,60 @@ def approx_series_cardinality(spark: SparkSession, base: str) -> DataFrame:
 def rollup_minutely(spark: SparkSession, base: str) -> DataFrame:
     """One-minute rollup of every series of ``base``."""
     return rollup_minutely_of(read_table(spark, base, "metric_points"))
+
+
+# DuckDB statements of the same results over a view named ``metric_points``, used by
+# the tests to check the Spark plans.
+
+LAND_POINTS_SQL = """
+SELECT endpoint, database, measurement, host, ts, value, received_at, CAST(ts AS DATE) AS day
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY endpoint, database, measurement, host, ts
+    ORDER BY received_at DESC, value DESC NULLS LAST) AS rn
+  FROM metric_points)
+WHERE rn = 1
+"""
+
+SERIES_CARDINALITY_SQL = """
+SELECT endpoint, database, day, count(*) AS n_series, CAST(sum(n) AS BIGINT) AS n_rows
+FROM (SELECT endpoint, database, CAST(ts AS DATE) AS day, measurement, host, count(*) AS n
+      FROM metric_points GROUP BY ALL)
+GROUP BY ALL
+"""
+
+POINT_QUALITY_SQL = """
+WITH whole AS (
+  SELECT endpoint, database, measurement, host, ts, value, received_at, count(*) AS n
+  FROM metric_points GROUP BY ALL),
+keyed AS (
+  SELECT endpoint, database, measurement, host, ts, count(*) AS n_distinct, sum(n) AS n_rows
+  FROM whole GROUP BY ALL),
+day_keys AS (
+  SELECT endpoint, database, host, CAST(ts AS DATE) AS day,
+         sum(n_rows) AS n_rows, sum(n_distinct) AS n_distinct, count(*) AS n_keys
+  FROM keyed GROUP BY ALL),
+flags AS (
+  SELECT endpoint, database, host, CAST(ts AS DATE) AS day,
+         count(*) FILTER (WHERE value IS NULL) AS null_values,
+         count(*) FILTER (WHERE received_at > ts + INTERVAL 5 MINUTE) AS late_rows,
+         count(*) FILTER (WHERE received_at < ts) AS ahead_rows
+  FROM metric_points GROUP BY ALL)
+SELECT d.endpoint, d.database, d.host, d.day,
+       CAST(d.n_rows AS BIGINT) AS n_rows,
+       CAST(d.n_rows - d.n_distinct AS BIGINT) AS repeat_rows,
+       CAST(d.n_distinct - d.n_keys AS BIGINT) AS overwritten_rows,
+       CAST(f.null_values AS BIGINT) AS null_values,
+       CAST(f.late_rows AS BIGINT) AS late_rows,
+       CAST(f.ahead_rows AS BIGINT) AS ahead_rows
+FROM day_keys d JOIN flags f
+  ON d.endpoint = f.endpoint AND d.database = f.database
+ AND d.host IS NOT DISTINCT FROM f.host AND d.day = f.day
+"""
+
+ROLLUP_MINUTELY_SQL = """
+SELECT endpoint, database, measurement, host, date_trunc('minute', ts) AS minute_utc,
+       count(*) AS n, avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM (""" + LAND_POINTS_SQL + """) WHERE value IS NOT NULL
+GROUP BY ALL
+"""
