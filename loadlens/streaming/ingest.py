@@ -27,7 +27,8 @@ def completed_batches(spark: SparkSession, root: str) -> set[str]:
 
 
 def _record(spark: SparkSession, root: str, batch_ids: list[str]) -> None:
-    rows = [(b, dt.datetime.utcnow()) for b in batch_ids]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(b, now) for b in batch_ids]
     (spark.createDataFrame(rows, "batch string, merged_at timestamp_ntz")
      .write.mode("append").parquet(f"{root}/progress"))
 
