@@ -123,7 +123,8 @@ def aggregate_by_name(df: DataFrame, keys: list[str], aggs: list[str], agg_col:
 
     ``aggs`` lists the names that occur. The algebraic ones share one grouped
     pass that computes only those; every holistic one gets its own pass over
-    the groups that ask for it.
+    the groups that ask for it. With more than one pass the input is
+    checkpointed first, so the point table is read once.
     """
     unknown = sorted(set(aggs) - set(SUPPORTED_AGGREGATES))
     if unknown:
@@ -131,6 +132,11 @@ def aggregate_by_name(df: DataFrame, keys: list[str], aggs: list[str], agg_col:
     group = list(keys) + [agg_col]
     parts = []
     algebraic = [a for a in ALGEBRAIC if a in aggs]
+    branches = (1 if algebraic else 0) + sum(1 for a in HOLISTIC if a in aggs)
+    if branches > 1:
+        # Several passes read the same matched points: write them once instead
+        # of scanning and joining the point table again for every pass.
+        df = reliable_checkpoint(df.select(*group, value, ts))
     if algebraic:
         exprs = [_algebraic_expr(a, value, ts).cast("double").alias(f"_a_{a}") for a in algebraic]
         rows = df.filter(F.col(agg_col).isin(algebraic)).groupBy(*group).agg(*exprs)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.operators.derive import Step, derive_long, derive_wide, plan_steps
-from loadlens.operators.dims import collect_bounded
+from loadlens.operators.dims import collect_bounded, reliable_checkpoint
 from loadlens.plans.discovery import discover_metrics_of
 from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
 from loadlens.plans.report import host_report_of, label_order, load_targets_raw
@@ -36,7 +36,13 @@ def wide_by_label(long: DataFrame, keys: list[str], labels: list[str]) -> DataFr
 
 
 def derive_sets(wide: DataFrame, keys: list[str], labels: list[str], sets: dict[str, list[Step]]) -> DataFrame:
-    """Every transformation set applied to its own copy, as long rows tagged by set."""
+    """Every transformation set applied to its own copy, as long rows tagged by set.
+
+    The wide table is materialized once so that each set reads it instead of
+    recomputing the report.
+    """
+    if len(sets) > 1:
+        wide = reliable_checkpoint(wide)
     parts = [derive_long(wide, keys, labels, steps).select(F.lit(name).alias("transform_dir"), *keys, "column", "value")
              for name, steps in sets.items()]
     if not parts:
