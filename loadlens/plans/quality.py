@@ -19,7 +19,9 @@ def point_quality_of(raw: DataFrame, late_minutes: int = 5) -> DataFrame:
     """
     late = F.col("received_at") > F.col("ts") + F.make_dt_interval(mins=F.lit(late_minutes))
     ahead = F.col("received_at") < F.col("ts")
-    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    # One shuffle on the point key serves both the whole-row and the key level:
+    # grouping by a superset of the partitioning columns needs no new exchange.
+    whole = raw.repartition(*POINT_KEY).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_rows"))
     whole = whole.select(
         *POINT_KEY, "_rows",
         (F.col("_rows") * F.col("value").isNull().cast("long")).alias("_null"),
