@@ -54,6 +54,12 @@ def parse_local(text: Column) -> Column:
     return F.when(shaped & parsed.isNotNull(), F.to_timestamp_ntz(text, F.lit(LOCAL_FORMAT)))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime, independent of both the
+    driver's clock zone and the session zone (a plain ``lit`` would pass through them)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def compact_stamp(ts: Column) -> Column:
     """``yyyyMMdd_HHmmss`` of a whole-second timestamp, without any zone shift."""
     return F.translate(ts.cast("string"), " -:", "_")

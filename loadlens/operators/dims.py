@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from loadlens.config import BROADCAST_MAX_ROWS
 
@@ -63,6 +64,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _literal(value, data_type):
+    if isinstance(data_type, TimestampNTZType) and value is not None:
+        return F.lit(value.isoformat(sep=" ")).cast(data_type)
+    return F.lit(value).cast(data_type)
+
+
 def with_rows_of(left: DataFrame, right: DataFrame, max_rows: int, what: str) -> DataFrame:
     """Give every row of ``left`` one copy per row of the small control table ``right``.
 
@@ -72,10 +79,7 @@ def with_rows_of(left: DataFrame, right: DataFrame, max_rows: int, what: str) ->
     """
     rows = collect_bounded(right, max_rows, what)
     schema = right.schema
-    items = [
-        F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-        for r in rows
-    ]
+    items = [F.struct(*[_literal(r[f.name], f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
     if not items:
         return left.limit(0).select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     exploded = left.withColumn("_right", F.explode(F.array(*items)))

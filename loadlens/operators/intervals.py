@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from loadlens.functions import epoch_micros
+from loadlens.functions import epoch_micros, ntz_literal
 from loadlens.operators.dims import broadcast_if_small, collect_bounded
 
 _HOUR_US = 3_600_000_000
@@ -38,7 +38,7 @@ def restrict_to_bounds(points: DataFrame, windows: DataFrame, start: str = "star
     lo, hi = time_bounds(windows, start, end)
     if lo is None:
         return points.limit(0)
-    return points.filter((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") <= F.lit(hi).cast("timestamp_ntz")))
+    return points.filter((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") <= ntz_literal(hi)))
 
 
 def attach_windows(points: DataFrame, windows: DataFrame, start: str = "start_utc",

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loadlens.config import LABEL_PREFIX, LOOKBACK_SECONDS
-from loadlens.functions import column_label
+from loadlens.functions import column_label, ntz_literal
 from loadlens.operators.dims import broadcast_if_small, materialize_small
 from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_sources
 from loadlens.sources.control import load_selections, load_targets, pattern_regex
@@ -33,7 +33,7 @@ def live_measurements(points: DataFrame, targets: DataFrame, as_of: dt.datetime
         as_of = latest_ts(points)
     if as_of is None:
         return points.limit(0).select("endpoint", "database", "measurement", F.lit(0).cast("bigint").alias("n_hosts"))
-    hi = F.lit(as_of).cast("timestamp_ntz")
+    hi = ntz_literal(as_of)
     lo = hi - F.make_dt_interval(secs=F.lit(lookback_seconds))
     recent = restrict_to_sources(points, targets).filter((F.col("ts") >= lo) & (F.col("ts") <= hi))
     landed = land_points(recent).filter(F.col("value").isNotNull())

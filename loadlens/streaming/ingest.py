@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from loadlens.functions import ntz_literal
 from loadlens.operators.dims import collect_bounded
 from loadlens.sources.tables import read_table
 from loadlens.streaming.store import merge_batches, read_landed, work_folder
@@ -54,8 +55,8 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
     for i in range(0, len(pending), hours_per_job):
         group = pending[i:i + hours_per_job]
         lo, hi = group[0], group[-1] + dt.timedelta(hours=1)
-        chunk = raw.filter((F.col("received_at") >= F.lit(lo).cast("timestamp_ntz"))
-                           & (F.col("received_at") < F.lit(hi).cast("timestamp_ntz")))
+        chunk = raw.filter((F.col("received_at") >= ntz_literal(lo))
+                           & (F.col("received_at") < ntz_literal(hi)))
         label = F.regexp_replace(F.substring(_hour_start(F.col("received_at")).cast("string"), 1, 13), "[- ]", "")
         merge_batches(chunk.withColumn("batch", label), root)
         _record(spark, root, [h.strftime("%Y%m%d%H") for h in group])
