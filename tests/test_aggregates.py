@@ -76,3 +76,29 @@ def test_approx_median_rank_bound(spark):
         lo = max(1, int(0.49 * n))
         hi = min(n, -(-51 * n // 100))
         assert vals[lo - 1] <= got[g] <= vals[hi - 1]
+
+
+def test_median_of_hot_group_spanning_partitions(spark):
+    # One group holds most rows, so the range shuffle splits it over many tasks.
+    rnd = random.Random(3)
+    rows = [(0, START + dt.timedelta(seconds=i), float(rnd.randint(0, 500))) for i in range(4001)]
+    rows += [(1, START, 5.0), (1, START, 7.0)]
+    df = spark.createDataFrame(rows, "g int, ts timestamp_ntz, value double").repartition(7)
+    got = {r.g: r.value for r in aggregate(df, ["g"], "median").collect()}
+    assert got[0] == statistics.median([v for g, _, v in rows if g == 0])
+    assert got[1] == 6.0
+
+
+def test_interval_join_counts_each_window_once(spark):
+    from loadlens.operators.intervals import attach_windows
+    pts = spark.createDataFrame([(START + dt.timedelta(minutes=m), float(m)) for m in (0, 30, 59, 61, 125)],
+                                "ts timestamp_ntz, value double")
+    windows = spark.createDataFrame([
+        ("a", 1, START, START + dt.timedelta(hours=2)),
+        ("a", 2, START + dt.timedelta(minutes=30), START + dt.timedelta(minutes=61)),
+        ("a", 3, START + dt.timedelta(minutes=30), START + dt.timedelta(minutes=61)),
+        ("a", 4, START + dt.timedelta(hours=3), START),
+    ], "range_file string, range_line int, start_utc timestamp_ntz, end_utc timestamp_ntz")
+    got = sorted((r.range_line, r.value) for r in attach_windows(pts, windows).collect())
+    assert got == [(1, 0.0), (1, 30.0), (1, 59.0), (1, 61.0),
+                   (2, 30.0), (2, 59.0), (2, 61.0), (3, 30.0), (3, 59.0), (3, 61.0)]
