@@ -124,3 +124,17 @@ def test_wide_csv_header_and_order(spark, inputs, scratch):
                          ["mean_cpu.user", "sum_cpu.system"])
     assert wide.count() == 4
 
+
+
+def test_day_buckets_and_bucket_sums_add_up(inputs):
+    mean_sel = literal_selections(inputs.selections).filter(F.col("agg") == "mean")
+    day = series_of(inputs.points, inputs.targets, inputs.windows, mean_sel, ["range_file", "range_line"],
+                    exact=True, bucket_seconds=86_400)
+    got = [(r.host, r.range_line, str(r.bucket_utc), r.value) for r in day.collect()]
+    assert got == [("web1", 1, "2023-07-31 00:00:00", 4.0)]
+    sum_sel = literal_selections(inputs.selections).filter(F.col("agg") == "sum")
+    buckets = series_of(inputs.points, inputs.targets, inputs.windows, sum_sel, ["range_file", "range_line"], exact=True)
+    total = sum(r.value for r in buckets.filter((F.col("host") == "db1") & (F.col("range_line") == 1)).collect())
+    cells = host_report_of(inputs, literal_selections(inputs.selections)).collect()
+    window_sum = [r.value for r in cells if r.host_alias == "db1" and r.range_line == 1 and r.agg == "sum"][0]
+    assert total == window_sum == 6.0
