@@ -50,5 +50,17 @@ def calibrate(margins: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tupl
     return float(weights[0] / spread), float(weights[1])
 
 
+def label_share(labels: DataFrame, label: str) -> float:
+    """Share of label 1 among all known labels, never quite 0 or 1."""
+    known = labels.where(F.col(label).isin(0, 1)).agg(F.sum(label), F.count("*")).first()
+    return ((known[0] or 0) + 1) / (known[1] + 2)
+
+
+def shift_to_share(sample: np.ndarray, share: float) -> float:
+    """What moves the log odds learned from ``sample`` to texts with this share of label 1."""
+    sampled = min(max(float(sample.mean()) if len(sample) else 0.5, 1e-3), 1 - 1e-3)
+    return float(np.log(share / (1 - share)) - np.log(sampled / (1 - sampled)))
+
+
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadlens.llm.learning import calibrate, in_fold, labelled_texts, logistic
+from loadlens.llm.learning import calibrate, in_fold, label_share, labelled_texts, logistic, shift_to_share
 from loadlens.llm.texts import NOT_BLANK, Words, text_array, text_slices
 from loadlens.sources.tables import read_table
 
@@ -78,8 +78,8 @@ class QualityModel(NamedTuple):
         return float(logistic(self.slope * (total / max(length, 1e-9) ** 0.5 + self.offset) + self.shift))
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray, prior: float) -> QualityModel:
-    """Fit on four fifths of the sample and calibrate on the rest; ``prior`` is the share of label 1 in the corpus."""
+def fit(features: list[np.ndarray], labels: np.ndarray, share: float) -> QualityModel:
+    """Fit on four fifths of the sample and calibrate on the rest; ``share`` is that of label 1 in the corpus."""
     last = np.arange(len(labels)) % 5 == 4
     shares = []
     for value in (1, 0):
@@ -95,10 +95,8 @@ def fit(features: list[np.ndarray], labels: np.ndarray, prior: float) -> Quality
     weights = dual_coordinate_descent([rows[i] for i in learned], np.where(labels[learned] == 1, 1, -1), FEATURES + 1)
     margins = np.array([weights[at] @ values for at, values in rows])
     slope, shift = calibrate(margins[last], labels[last])
-    sampled = min(max(float(labels.mean()) if len(labels) else 0.5, 1e-3), 1 - 1e-3)
-    shift += float(np.log(prior / (1 - prior)) - np.log(sampled / (1 - sampled)))
     parts = np.stack([weights[:FEATURES] * ratio[:FEATURES], ratio[:FEATURES] ** 2]).astype(np.float32)
-    return QualityModel(parts, float(weights[FEATURES]), slope, shift)
+    return QualityModel(parts, float(weights[FEATURES]), slope, shift + shift_to_share(labels, share))
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_rows: int = LEARN_ROWS) -> QualityModel:
@@ -110,11 +108,9 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = LEARN_ROWS) -> Qu
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("label")], ["has", "label"])
 
     sample = labelled_texts(docs, labels, "quality", most_rows).mapInArrow(sparse, "has array<int>, label int").toPandas()
-    known = labels.where(F.col("quality").isin(0, 1)).agg(F.avg("quality"), F.count("*")).first()
-    prior = ((known[0] or 0.0) * known[1] + 1) / (known[1] + 2)
     features = [np.asarray(has, dtype=np.int64) for has in sample["has"]]
     order = sorted(range(len(features)), key=lambda i: (len(features[i]), features[i].tobytes()))
-    return fit([features[i] for i in order], sample["label"].to_numpy(np.int64)[order], prior)
+    return fit([features[i] for i in order], sample["label"].to_numpy(np.int64)[order], label_share(labels, "quality"))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
