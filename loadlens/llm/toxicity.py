@@ -24,6 +24,8 @@ from loadlens.llm.learning import calibrate, in_fold, label_share, labelled_text
 from loadlens.sources.tables import read_table
 
 MARKER = b"#0123456789abcdefghijklmnopqrstuv#"
+#: Matches are not looked for in a frame's last eight bytes, so these stand there.
+TAIL = b" $<2>4(6)"
 #: A stretch is as many whole words as fit in 17 bytes, or one longer word.
 STRETCH = re.compile(rb".{1,17}(?= )| [^ ]+", re.DOTALL)
 #: A gain matters if its log-odds of coming from a toxic text are over this.
@@ -56,7 +58,7 @@ def count_gains(text: str | None, toxic: zstandard.ZstdCompressor, ordinary: zst
     """How many different stretches of a text gain LEAST_GAIN to MOST_GAIN bytes by the toxic dictionary."""
     plain = b" ".join([b"", *(text or "").lower().encode().split(), b""])
     short, long = toxic.compress, ordinary.compress
-    gains = [len(long(s)) - len(short(s)) for s in (MARKER + x + b" " for x in set(STRETCH.findall(plain)))]
+    gains = [len(long(s)) - len(short(s)) for s in (MARKER + x + TAIL for x in set(STRETCH.findall(plain)))]
     return np.bincount(np.clip(np.array(gains, dtype=np.int64), LEAST_GAIN, MOST_GAIN) - LEAST_GAIN, minlength=GAINS)
 
 
@@ -72,7 +74,11 @@ class ToxicityModel(NamedTuple):
 
 
 def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words typical of toxic texts, and as many of the commonest of ordinary ones, both commonest last."""
+    """Words of the toxic and of the ordinary dictionary.
+
+    Both hold what texts say commonly. The toxic one goes on with the words typical of toxic texts, the
+    commonest last, so that common words gain nothing and hide no gain.
+    """
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     pairs = sample.select("label", words.alias("w")).where(F.size("w") > 1).select("label", F.explode(F.arrays_zip(
         F.slice("w", 1, F.size("w") - 1).alias("before"), F.slice("w", 2, F.size("w") - 1).alias("word"))).alias("p"))
@@ -84,7 +90,8 @@ def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
                .where(F.col("toxic") > TYPICAL * scale * (F.col("ordinary") + 1))
                .orderBy(F.desc("toxic"), "word").limit(DICTIONARY_WORDS).collect())
     common = contexts.orderBy(F.desc("ordinary"), "word").limit(max(1, len(typical))).collect()
-    return [r.word for r in reversed(typical)], [r.word for r in reversed(common)]
+    ordinary = [r.word for r in reversed(common)]
+    return [*ordinary, *(r.word for r in reversed(typical))], ordinary
 
 
 def gains_of(texts: DataFrame, toxic_words: list[str], ordinary_words: list[str]) -> DataFrame:
