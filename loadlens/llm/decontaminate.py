@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from loadlens.llm.columns import free_prefix
 from loadlens.llm.texts import ALPHANUMERIC, Words, ngrams, word_slices
 from loadlens.operators.dims import reliable_checkpoint
 from loadlens.sources.tables import read_table
@@ -105,15 +106,14 @@ def _in_table(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def document_windows(docs: DataFrame, lengths: list[int], table: np.ndarray) -> DataFrame:
-    """All rows of ``docs`` as doc_id, n_words and their windows that may be in the benchmark."""
+def document_windows(docs: DataFrame, lengths: list[int], table: np.ndarray, *more: str) -> DataFrame:
+    """All rows of ``docs`` as doc_id, ``more``, n_words and their windows that may be in the benchmark."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
     run = WINDOW_WORDS - GRAM_WORDS + 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shipped.value
         for batch in batches:
-            ids = batch.column("doc_id")
             for row, end, words in word_slices(batch.column("text"), ALPHANUMERIC):
                 found = []
                 for n in lengths:
@@ -138,11 +138,13 @@ def document_windows(docs: DataFrame, lengths: list[int], table: np.ndarray) ->
                     [pa.array(start.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(keys.view(np.int64))],
                     ["start", "n", "window"])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, end - row), pa.array(words.counts()), pa.ListArray.from_arrays(pa.array(cuts), entries)],
-                    ["doc_id", "n_words", "windows"])
+                    [*(batch.column(c).slice(row, end - row) for c in kept), pa.array(words.counts()),
+                     pa.ListArray.from_arrays(pa.array(cuts), entries)], [*kept, "n_words", "windows"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        windows, "doc_id bigint, n_words bigint, windows array<struct<start:int,n:int,window:bigint>>")
+    kept = ["doc_id", *more]
+    columns = [F.col(c).cast("bigint").alias(c) for c in kept]
+    return docs.select(*columns, F.col("text").cast("string").alias("text")).mapInArrow(
+        windows, "".join(f"{c} bigint, " for c in kept) + "n_words bigint, windows array<struct<start:int,n:int,window:bigint>>")
 
 
 def covered_words(spans: Column) -> Column:
@@ -153,27 +155,38 @@ def covered_words(spans: Column) -> Column:
         (a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(a["upto"], s["start"]))).alias("n")), lambda a: a["n"])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, *more: str) -> DataFrame:
     """Benchmark passages of every document, one row per row of ``docs``.
 
     Returns doc_id, n_words, n_hit (words inside an occurrence of a benchmark window), spans (those
     windows' start and end words) and items (sorted ids, as text, of the items with such a window).
     Null and empty texts have no words and no hits, null item ids are left out of ``items``, repeated
-    rows are each reported, an empty benchmark hits nothing, and further columns are ignored.
+    rows are each reported, and an empty benchmark hits nothing. Of further columns those named in
+    ``more``, which hold whole numbers, are returned.
     """
     items = reliable_checkpoint(benchmark_windows(benchmark))
-    found = reliable_checkpoint(document_windows(docs, *gram_bits(items)).withColumn("row", F.monotonically_increasing_id()))
+    found = reliable_checkpoint(document_windows(docs, *gram_bits(items), *more).withColumn("row", F.monotonically_increasing_id()))
     candidates = found.select("row", F.explode("windows").alias("w")).select("row", "w.*")
     known = items.groupBy("window", F.col("n_words").alias("n")).agg(F.collect_set("item_id").alias("item_ids"))
     hits = (candidates.join(known, ["window", "n"]).groupBy("row").agg(
         F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items")))
     return found.drop("windows").join(hits, "row", "left").select(
-        "doc_id", "n_words", F.coalesce(covered_words("spans"), F.lit(0)).alias("n_hit"),
+        "doc_id", *more, "n_words", F.coalesce(covered_words("spans"), F.lit(0)).alias("n_hit"),
         F.coalesce(F.array_sort("spans"), F.array().cast("array<struct<start:int,end:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage. Repeated ids go only with their own text."""
+    own = free_prefix(docs)
+    hashed = docs.withColumn(f"{own}text", F.xxhash64(F.col("text").cast("string")))
+    found = find_passages(hashed, benchmark, f"{own}text").where("n_hit > 0").select("doc_id", f"{own}text").distinct().toDF(
+        f"{own}id", f"{own}hash")
+    same = F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.col(f"{own}text") == F.col(f"{own}hash"))
+    return hashed.join(found, same, "left_anti").select(*docs.columns)
+
+
 def flag_contaminated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of ``documents`` with how much of it stands in ``benchmark``, and a digest of the items."""
     found = find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

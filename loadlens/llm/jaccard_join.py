@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from loadlens.llm.columns import free_prefix
 from loadlens.llm.components import components
 from loadlens.llm.texts import NOT_BLANK, mix, ngrams, word_slices
 from loadlens.operators.dims import reliable_checkpoint
@@ -47,12 +48,12 @@ def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 def set_key(grams: np.ndarray) -> bytes:
     """128 bits that equal sets share."""
-    return np.array([mix(grams).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(grams + np.uint64(1 << 63))),],
+    return np.array([mix(grams).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(grams + np.uint64(1 << 63)))],
                     dtype=np.uint64).tobytes() if len(grams) else b""
 
 
 def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_grams, key of the set, and its lowest hashes.
+    """Per row of ``docs``: doc_id, text_hash, n_grams, key of the set, and its lowest hashes.
 
     ``low`` has all hashes in the lower part of the range, about one and a half times the n-grams that
     decide on partners, and more if a small set has fewer than those there. ``spare`` is the number
@@ -73,11 +74,13 @@ def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
             values = np.concatenate([np.zeros(0, np.int64), *low])
             cuts = np.cumsum([0, *map(len, low)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(spare, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))], ["doc_id", "n_grams", "key", "spare", "low"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(spare, pa.int32()), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))],
+                ["doc_id", "text_hash", "n_grams", "key", "spare", "low"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        summarize, "doc_id bigint, n_grams bigint, key binary, spare int, low array<bigint>")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
+        summarize, "doc_id bigint, text_hash bigint, n_grams bigint, key binary, spare int, low array<bigint>")
 
 
 def low_limit(percent: int) -> int:
@@ -229,8 +232,8 @@ def join_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     """Groups of documents that are linked by similar texts, one row per row of ``docs``.
 
     Two documents link when their sets of ``n``-word runs have at least ``percent`` hundredths of their
-    union in common. Returns doc_id, n_grams (size of the set) and component_id, the least doc_id that
-    links reach. A text of fewer than ``n`` words is one run; null texts and texts without words have no
+    union in common. Returns doc_id, text_hash, n_grams (size of the set), component_id, the least doc_id
+    that links reach, and group, a number that linked documents share and others don't. A text of fewer than ``n`` words is one run; null texts and texts without words have no
     runs and link with nothing. Equal sets are joined once, however many documents have them. Null ids
     count as larger than all others, an empty table gives no rows, and other columns are ignored.
     """
@@ -241,13 +244,30 @@ def join_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     numbered = sets.select("node", "key", "doc_id")
     members = reliable_checkpoint(numbered.join(families(sets, percent), "node"))
     groups = components(join_families(member_sets(docs, members, n), percent))
-    ids = reliable_checkpoint(members.join(groups, "node").select("key", "doc_id", "component"))
-    least = ids.groupBy("component").agg(F.min("doc_id").alias("least"))
-    linked = ids.join(least, "component").select("key", "least")
-    own = numbered.select("key", F.col("doc_id").alias("first")).join(linked, "key", "left").select(
-        "key", F.coalesce("least", "first").alias("component_id"))
-    return summaries.select("doc_id", "n_grams", "key").join(own, "key", "left").select(
-        "doc_id", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"))
+    own = numbered.join(groups, "node", "left").select("key", "doc_id", F.coalesce("component", "node").alias("group"))
+    least = own.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    own = own.join(least, "group").select("key", "group", "component_id")
+    return summaries.select("doc_id", "text_hash", "n_grams", "key").join(own, "key", "left").select(
+        "doc_id", "text_hash", "n_grams", F.coalesce("component_id", "doc_id").alias("component_id"), "group")
+
+
+def keep_one_of_each(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group that join_similar finds, the one with the least id.
+
+    Documents without words are in no group and all stay. All columns are kept; of repeated rows in a
+    group one stays.
+    """
+    found = join_similar(docs, n, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = found.where("group is not null").groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    wordless = found.where("group is null").select("doc_id", "text_hash").distinct()
+    own = free_prefix(docs)
+    kept = first.withColumn("once", F.lit(True)).union(wordless.withColumn("once", F.lit(False))).toDF(f"{own}id", f"{own}hash", f"{own}once")
+    hashed = docs.withColumn(f"{own}text", F.xxhash64(F.col("text").cast("string")))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.col(f"{own}text") == F.col(f"{own}hash"))
+    repeats = Window.partitionBy(f"{own}id", f"{own}hash").orderBy(F.lit(1))
+    return hashed.join(kept, same).withColumn(f"{own}nth", F.row_number().over(repeats)).where(
+        (F.col(f"{own}nth") == 1) | ~F.col(f"{own}once")).select(*docs.columns)
 
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from loadlens.llm.columns import free_prefix
 from loadlens.sources.tables import read_table
 
 #: Known patterns. Of an assignment, the value after the sign must have LEAST_VALUE characters.
@@ -119,8 +120,8 @@ def dismissal_levels(found: DataFrame, false_share: float = FALSE_SHARE) -> dict
     return levels
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """All rows and columns of ``docs`` with ``secrets``, the spans found in ``text``.
+def find_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
+    """All rows and columns of ``docs`` with, in the column ``into``, the spans found in ``text``.
 
     A span has start, rank, end and kind: the known patterns' names, in their order, and ``random`` for
     strings that pass for noise and don't touch a span of a pattern. Spans are sorted by start and
@@ -145,11 +146,32 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return out
 
     patterns = F.concat(*[known(kind, rank) for rank, kind in enumerate(PATTERNS)])
-    kept = docs.drop("secrets", "_known").withColumn("_known", patterns)
+    by_pattern = f"{free_prefix(docs)}known"
+    kept = docs.withColumn(by_pattern, patterns)
     noise = F.filter(candidates(text), lambda c: ~dismissed(c) & ~F.exists(
-        F.col("_known"), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    both = F.concat("_known", F.transform(noise, lambda c: span(c, len(PATTERNS), "random")))
-    return kept.withColumn("secrets", F.array_sort(both)).drop("_known")
+        F.col(by_pattern), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    both = F.concat(by_pattern, F.transform(noise, lambda c: span(c, len(PATTERNS), "random")))
+    return kept.withColumn(into, F.array_sort(both)).drop(by_pattern)
+
+
+def redact(docs: DataFrame, stand_in: str = "[secret]") -> DataFrame:
+    """``docs`` with ``stand_in`` for every stretch of text that secrets cover, and n_chars, if there, to match.
+
+    All rows and columns stay, and texts without secrets stay as they are.
+    """
+    spans = f"{free_prefix(docs)}secrets"
+    text, at_start = F.col("text"), F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+
+    def cut(seen: Column, s: Column) -> Column:
+        gap = F.substr(text, (seen["at"] + 1).cast("int"), F.greatest(F.lit(0), s["start"] - seen["at"]).cast("int"))
+        mark = F.when((s["start"] < seen["at"]) & (seen["at"] > 0), "").otherwise(stand_in)
+        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.concat(seen["out"], gap, mark).alias("out"))
+
+    clean = F.aggregate(spans, at_start, cut, lambda seen: F.concat(seen["out"], F.substr(text, (seen["at"] + 1).cast("int"))))
+    found = find_secrets(docs, spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return found.select(*docs.columns)
 
 
 def list_secrets(spark: SparkSession, folder: str) -> DataFrame:

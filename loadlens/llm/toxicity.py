@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from loadlens.llm.columns import free_prefix
 from loadlens.llm.learning import calibrate, in_fold, label_share, labelled_texts, logistic, shift_to_share
 from loadlens.sources.tables import read_table
 
@@ -120,14 +121,14 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = LEARN_ROWS) -> To
     return model._replace(slope=slope, shift=shift + shift_to_share(known, label_share(labels, "toxic")))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All rows and columns of ``docs`` with ``toxicity``, the chance that the text is toxic (0 to 1).
+def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
+    """All rows and columns of ``docs`` with, in the column ``into``, the chance that the text is toxic (0 to 1).
 
     Null and empty texts have no stretches and get the chance of a text without gains. A model learned
     without labels scores all texts alike. Repeated rows are each scored, and only the text is looked at.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in docs.columns if c.lower() != "toxicity"]
+    names = [c for c in docs.columns if c.lower() != into.lower()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shipped.value
@@ -135,10 +136,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             gains = np.array([count_gains(x.as_py(), toxic, ordinary) for x in batch.column("text")]).reshape(-1, GAINS)
             chances = logistic(known.slope * known.margins(gains) + known.shift)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(chances, pa.float64())], [*names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(chances, pa.float64())], [*names, into])
 
     kept = docs.select(*names)
-    return kept.mapInArrow(score, StructType([*kept.schema, StructField("toxicity", DoubleType())]))
+    return kept.mapInArrow(score, StructType([*kept.schema, StructField(into, DoubleType())]))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts that are more likely toxic than not, by what ``labels`` teach."""
+    chance = f"{free_prefix(docs)}toxicity"
+    return score_toxicity(docs, learn(docs, labels), chance).where(F.col(chance) < THRESHOLD).drop(chance)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
