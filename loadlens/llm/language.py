@@ -106,7 +106,7 @@ def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> Dat
     score 0. Equal cosines go to the language that comes first by name. Repeated rows are each
     reported, and only the text is looked at.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((np.array([*languages, UNKNOWN], dtype=object), profiles.astype(np.float32)))
+    shipped = docs.sparkSession.sparkContext.broadcast((np.array([*languages, UNKNOWN], dtype=object), profiles))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, known = shipped.value
@@ -115,9 +115,9 @@ def identify(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> Dat
                 norms = np.linalg.norm(vectors, axis=1)
                 best, score = np.full(end - row, len(names) - 1), np.zeros(end - row)
                 if len(known):
-                    cosines = vectors @ known.T / np.maximum(norms, 1e-9)[:, None]
+                    cosines = vectors.astype(np.float64) @ known.T / np.maximum(norms, 1e-9)[:, None]
                     best = np.where(norms > 0, cosines.argmax(axis=1), best)
-                    score = np.where(norms > 0, cosines.max(axis=1).clip(0, 1), 0.0)
+                    score = np.where(norms > 0, cosines.max(axis=1).clip(0, 1).round(9), 0.0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, end - row), pa.array(names[best], pa.string()),
                      pa.array(score.astype(np.float64))], ["doc_id", "lang_pred", "score"])
