@@ -4,8 +4,9 @@ from pyspark.sql import Column, functions as F
 
 from loadlens.functions.timefmt import parse_local
 
-# A comma splits fields only when an even number of quotes follows it.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# A comma and the field after it: quoted up to the closing quote, or plain up to the next comma.
+# A quote that is never closed is part of a plain field, so later fields keep their places.
+_FIELD = ',("(?:[^"]|"")*"(?=,|\\z)|[^,]*)'
 
 # '#key:value#' pairs; the lookahead leaves the closing '#' free to open the next pair.
 TAG_PAIR = "#([^#:]+):([^#]*)(?=#)"
@@ -13,7 +14,7 @@ TAG_PAIR = "#([^#:]+):([^#]*)(?=#)"
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV record; double-quoted fields keep their commas and lose their quotes."""
-    raw = F.split(line, _UNQUOTED_COMMA, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

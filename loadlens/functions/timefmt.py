@@ -54,6 +54,12 @@ def parse_local(text: Column) -> Column:
     return F.when(shaped & parsed.isNotNull(), F.to_timestamp_ntz(text, F.lit(LOCAL_FORMAT)))
 
 
+def parse_utc(text: Column) -> Column:
+    """Strictly parse ``yyyy-MM-ddTHH:mm:ssZ`` to a zone-less UTC time; anything else is NULL."""
+    local = F.regexp_replace(text, "^([0-9-]{10})T([0-9:]{8})Z\\z", "$1 $2")
+    return F.when(text.contains("T"), parse_local(local))
+
+
 def ntz_literal(value) -> Column:
     """A zone-less timestamp literal from a Python datetime, independent of both the
     driver's clock zone and the session zone (a plain ``lit`` would pass through them)."""
