@@ -1,8 +1,19 @@
 """Access to the Parquet tables of a data folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -7,12 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.functions import ntz_literal
-from loadlens.operators.dims import collect_bounded
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_if_written, read_table
 from loadlens.streaming.store import merge_batches, read_landed, work_folder
 
-MAX_BATCHES = 10_000_000
-
 
 def _hour_start(col):
     return F.window(col, "1 hour").start
@@ -20,11 +17,8 @@ def _hour_start(col):
 
 def completed_batches(spark: SparkSession, root: str) -> set[str]:
     """Batches recorded as merged in ``root``."""
-    try:
-        done = spark.read.parquet(f"{root}/progress")
-    except Exception:
-        return set()
-    return {r.batch for r in done.select("batch").distinct().collect()}
+    done = read_if_written(spark, f"{root}/progress")
+    return set() if done is None else {r.batch for r in done.select("batch").distinct().collect()}
 
 
 def _record(spark: SparkSession, root: str, batch_ids: list[str]) -> None:
@@ -46,7 +40,7 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
     """
     spark = raw.sparkSession
     hours = raw.select(_hour_start(F.col("received_at")).alias("h")).distinct()
-    pending = sorted(r.h for r in collect_bounded(hours, MAX_BATCHES, "arrival hours"))
+    pending = sorted(r.h for r in hours.collect())
     done = completed_batches(spark, root)
     pending = [h for h in pending if h.strftime("%Y%m%d%H") not in done]
     if stop_after is not None:
@@ -65,8 +59,8 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
 
 
 def ingest_points_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """Points of ``base`` merged hour by hour into a fresh landed table; returns that table."""
-    root = work_folder(spark, "ingest")
+    """Points of ``base`` merged hour by hour into the landed table kept for it; returns that table."""
+    root = work_folder(spark, "ingest", base)
     ingest_incremental(read_table(spark, base, "metric_points"), root)
     return read_landed(spark, root)
 

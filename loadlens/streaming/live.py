@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.config import BUCKET_SECONDS
 from loadlens.functions import floor_to_seconds
-from loadlens.operators.dims import collect_bounded
 from loadlens.plans.discovery import discover_metrics_of
 from loadlens.plans.inputs import Inputs, WINDOW_KEY
 from loadlens.plans.report import REPORT_COLUMNS, host_report_of, load_targets_raw
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_if_written, read_table
 from loadlens.streaming.store import merge_batch, read_landed, work_folder
 from loadlens.streaming.upsert import point_stream
 
@@ -56,8 +55,8 @@ def live_series_of(spark: SparkSession, root: str) -> DataFrame:
 
 def live_series_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` into live 10-second series; returns the result."""
-    root = work_folder(spark, "live-series")
-    start_live_series(point_stream(spark, base, "metric_points.parquet"), root).awaitTermination()
+    root = work_folder(spark, "live-series", base)
+    start_live_series(point_stream(spark, base), root).awaitTermination()
     return live_series_of(spark, root)
 
 
@@ -98,10 +97,10 @@ def live_cells_of(spark: SparkSession, root: str, inputs: Inputs, selections: Da
     grid = host_report_of(Inputs(points=inputs.points.limit(0), targets=inputs.targets, windows=inputs.windows,
                                  selections=inputs.selections, selection_lines=inputs.selection_lines,
                                  target_lines=inputs.target_lines), selections)
-    try:
-        cells = spark.read.parquet(f"{root}/cells").select(*REPORT_COLUMNS)
-    except Exception:
+    cells = read_if_written(spark, f"{root}/cells")
+    if cells is None:
         return grid
+    cells = cells.select(*REPORT_COLUMNS)
     kept = grid.join(cells.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_anti")
     return cells.unionByName(kept)
 
@@ -110,8 +109,6 @@ def live_cells_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` while keeping the host report current; returns it."""
     inputs = Inputs.load(spark, base)
     selections = discover_metrics_of(inputs.points, load_targets_raw(inputs), read_table(spark, base, "selection_lines"))
-    selections = spark.createDataFrame(
-        collect_bounded(selections, 1_000_000, "selections"), selections.schema)
-    root = work_folder(spark, "live-cells")
-    start_live_cells(point_stream(spark, base, "metric_points.parquet"), root, inputs, selections).awaitTermination()
+    root = work_folder(spark, "live-cells", base)
+    start_live_cells(point_stream(spark, base), root, inputs, selections).awaitTermination()
     return live_cells_of(spark, root, inputs, selections)

@@ -9,21 +9,24 @@ neither loses nor repeats a row, whatever the order of batches.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadlens.operators.dims import collect_bounded, ensure_checkpoint_dir
+from loadlens.operators.dims import ensure_checkpoint_dir
 from loadlens.sources.points import POINT_COLUMNS, POINT_KEY, land_points
 
-MAX_DAYS_PER_BATCH = 100_000
 
+def work_folder(spark: SparkSession, name: str, base: str) -> str:
+    """The folder in which job ``name`` keeps its tables for the data folder ``base``.
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables under the cluster's checkpoint folder."""
+    It is the same each time, so a later call goes on where the last one ended.
+    Spark gives each application its own part of the checkpoint folder; this one
+    lies beside those.
+    """
     ensure_checkpoint_dir(spark)
-    root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/loadlens-{name}-{uuid.uuid4().hex}"
+    shared = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    return f"{shared}/loadlens-{name}-{hashlib.sha256(base.encode()).hexdigest()[:16]}"
 
 
 def arrivals_path(root: str) -> str:
@@ -44,7 +47,7 @@ def merge_batches(raw: DataFrame, root: str) -> list:
         F.to_date("ts").alias("day"), F.col("batch").cast("string").alias("batch"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch").parquet(arrivals_path(root)))
-    days = [r.day for r in collect_bounded(rows.select("day").distinct(), MAX_DAYS_PER_BATCH, "batch days")]
+    days = [r.day for r in rows.select("day").distinct().collect()]
     if days:
         rebuild_days(spark, root, days)
     return days

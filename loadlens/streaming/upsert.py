@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.sources.points import POINT_COLUMNS
+from loadlens.sources.tables import read_table
 from loadlens.streaming.store import merge_batch, read_landed, work_folder
 
 POINT_SCHEMA = ("endpoint string, database string, measurement string, host string, "
                 "ts timestamp_ntz, value double, received_at timestamp_ntz")
 
 
-def point_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet",
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Points arriving as Parquet files in ``folder`` whose names match ``name_glob``."""
-    reader = spark.readStream.schema(POINT_SCHEMA).option("pathGlobFilter", name_glob)
+def point_stream(spark: SparkSession, base: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The ``metric_points`` table of ``base`` as a stream: one Parquet file, or a folder
+    to which part files are added. A missing or unreadable table raises an error.
+    """
+    read_table(spark, base, "metric_points")
+    reader = spark.readStream.schema(POINT_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder).select(*POINT_COLUMNS)
+    # A stream takes a single file only from a pattern; this one matches just the table.
+    return reader.parquet(f"{base.rstrip('/')}/metric_point[s].parquet").select(*POINT_COLUMNS)
 
 
 def start_upsert(points: DataFrame, root: str, trigger_once: bool = True):
@@ -35,8 +39,8 @@ def start_upsert(points: DataFrame, root: str, trigger_once: bool = True):
 
 
 def stream_points_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the points of ``base`` into a fresh landed table; returns that table."""
-    root = work_folder(spark, "upsert")
-    query = start_upsert(point_stream(spark, base, "metric_points.parquet"), root)
+    """Stream the points of ``base`` into the landed table kept for it; returns that table."""
+    root = work_folder(spark, "upsert", base)
+    query = start_upsert(point_stream(spark, base), root)
     query.awaitTermination()
     return read_landed(spark, root)

@@ -3,12 +3,16 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from helpers import points
 from loadlens.plans import quality
 from loadlens.sources.tables import read_table
-from loadlens.streaming.ingest import ingest_incremental
-from loadlens.streaming.store import read_landed
-from loadlens.streaming.upsert import point_stream, start_upsert
+from loadlens.streaming.ingest import ingest_incremental, ingest_points_incremental
+from loadlens.streaming.live import live_series_stream
+from loadlens.streaming.store import merge_batch, read_landed
+from loadlens.streaming.upsert import point_stream, start_upsert, stream_points_upsert
 
 
 @pytest.fixture()
@@ -25,8 +29,8 @@ def _same(a, b):
 
 def test_stream_upsert_equals_landing_after_restart(spark, odd_dir, scratch):
     want = quality.land_points_query(spark, odd_dir)
-    start_upsert(point_stream(spark, odd_dir, "metric_points.parquet"), scratch).awaitTermination()
-    start_upsert(point_stream(spark, odd_dir, "metric_points.parquet"), scratch).awaitTermination()
+    start_upsert(point_stream(spark, odd_dir), scratch).awaitTermination()
+    start_upsert(point_stream(spark, odd_dir), scratch).awaitTermination()
     assert _same(read_landed(spark, scratch), want)
 
 
@@ -38,3 +42,52 @@ def test_incremental_ingest_resumes_without_loss(spark, odd_dir, scratch):
     again = ingest_incremental(raw, scratch, hours_per_job=48)
     assert first > 0 and rest > 0 and again == 0
     assert _same(read_landed(spark, scratch), want)
+
+
+def _table(spark, folder, parts):
+    """A small points table of ``folder``, written as a folder of part files."""
+    rows = [("cpu", f"h{k % 5}", f"2024-05-06 10:{k % 60:02d}:00", float(k), f"2024-05-06 10:{k % 60:02d}:{k % 7 + 1:02d}") for k in range(90)]
+    df = points(spark, rows)
+    df.repartition(parts).write.parquet(f"{folder}/metric_points.parquet")
+    return df
+
+
+def test_streams_read_tables_kept_as_folders(spark, scratch):
+    _table(spark, scratch, 4)
+    assert _same(stream_points_upsert(spark, scratch), quality.land_points_query(spark, scratch))
+    assert live_series_stream(spark, scratch).agg({"n": "sum"}).first()[0] == 90
+
+
+def test_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        point_stream(spark, f"{scratch}/nowhere")
+
+
+def test_stream_stopped_part_way_resumes(spark, scratch):
+    _table(spark, scratch, 4)
+    root, seen = f"{scratch}/state", []
+
+    def fail_after_two(batch, epoch):
+        if epoch == 2:
+            raise RuntimeError("stopped on purpose")
+        seen.append(epoch)
+        merge_batch(batch, root, f"s{epoch}")
+
+    stream = point_stream(spark, scratch, files_per_trigger=1)
+    stopped = (stream.writeStream.foreachBatch(fail_after_two).trigger(availableNow=True)
+               .option("checkpointLocation", f"{root}/stream-checkpoint").start())
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stopped.awaitTermination()
+    assert seen == [0, 1]
+    start_upsert(point_stream(spark, scratch, files_per_trigger=1), root).awaitTermination()
+    assert _same(read_landed(spark, root), quality.land_points_query(spark, scratch))
+
+
+def test_a_second_call_continues_the_same_table(spark, scratch):
+    df = _table(spark, scratch, 2)
+    ingest_points_incremental(spark, scratch)
+    later = df.limit(5).withColumn("received_at", df.received_at + F.expr("interval 1 day")).withColumn("value", F.lit(-1.0))
+    later.write.mode("append").parquet(f"{scratch}/metric_points.parquet")
+    table = ingest_points_incremental(spark, scratch)
+    assert table.where("value = -1").count() == 5
+    assert _same(table, quality.land_points_query(spark, scratch))
