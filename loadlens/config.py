@@ -28,8 +28,5 @@ LABEL_PREFIX = "netdata."
 # Transformation operations and the prefix each puts on its output column.
 TRANSFORM_OPS = ("sum", "avg")
 
-# Largest dimension table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Local time format of control files and stage records.
 LOCAL_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from loadlens.config import SUPPORTED_AGGREGATES
 from loadlens.functions import epoch_micros, seconds_between
-from loadlens.operators.dims import broadcast_if_small, reliable_checkpoint
+from loadlens.operators.dims import reliable_checkpoint
 
 ALGEBRAIC = ("mean", "sum", "max", "min", "count", "spread", "stddev", "first", "last")
 HOLISTIC = ("median", "mode", "integral")
@@ -80,28 +80,28 @@ def _integral(df: DataFrame, keys: list[str], value: str, ts: str) -> DataFrame:
 
 
 def _median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    ordered = (df.select(*keys, value)
-               .repartitionByRange(*keys, value)
-               .sortWithinPartitions(*keys, value)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_rid", F.monotonically_increasing_id()))
-    # Pin partition membership and row ids: both are read twice below.
-    ordered = reliable_checkpoint(ordered)
-    stats = ordered.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_rid").alias("_rid0"))
-    before = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    stats = (stats.withColumn("_before", F.coalesce(before, F.lit(0)))
-             .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-
-    def pick(rank):
-        inside = (rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_c"))
-        return F.when(inside, F.col("_rid0") + rank - F.col("_before") - 1)
-
-    wanted = stats.select(F.explode(F.array_distinct(F.array_compact(
-        F.array(pick(lo_rank), pick(hi_rank))))).alias("_rid"))
-    middle = ordered.join(broadcast_if_small(wanted), "_rid")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("value"))
+    # Equal values are counted first, so the commonest value of a group is one
+    # row. The counts are range-partitioned, and each range's total gives the
+    # ranks its values start from.
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    # Pin the ranges: they are read twice below.
+    counted = reliable_checkpoint(counted.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    every = Window.partitionBy(*keys)
+    totals = counted.groupBy(*keys, "_range").agg(F.sum("_c").alias("_total")).select(
+        *keys, "_range", F.sum("_total").over(every).alias("_n"),
+        F.coalesce(F.sum("_total").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    c, t = counted.alias("_l"), totals.alias("_r")
+    same = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in [*keys, "_range"]])
+    ranked = c.join(t, same).select("_l.*", "_n", "_before")
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy(value))
+    ranked = ranked.withColumn("_upto", upto)
+
+    def holds(rank):
+        return ((rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_c"))).cast("int")
+
+    times = holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)
+    middle = ranked.withColumn("_times", times).filter("_times > 0")
+    return middle.groupBy(*keys).agg((F.sum(F.col(value) * F.col("_times")) / 2).alias("value"))
 
 
 def aggregate(df: DataFrame, keys: list[str], agg: str, value: str = "value", ts: str = "ts") -> DataFrame:

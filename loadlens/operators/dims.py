@@ -1,41 +1,15 @@
-"""Helpers for small dimension tables and lineage cuts.
+"""Lineage cuts and report grids.
 
-Dimension tables here are derived from control files or from distinct host
-and measurement names. They are small, but nothing is assumed: each is
-counted before it is broadcast or brought to the driver.
+Dimension tables (targets, windows, selections, hosts) stay DataFrames of any
+size. Whether one of them is broadcast is left to adaptive execution, which
+knows its measured bytes.
 """
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import TimestampNTZType
-
-from loadlens.config import BROADCAST_MAX_ROWS
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave
-    the choice to the planner, which then shuffles both sides on the join keys."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Bring a control-sized table to the driver, refusing one that is not small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to bring it to the driver")
-    return rows
-
-
-def materialize_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Compute a control-sized result once and keep it as a local table, so the
-    plans that use it many times (counts, joins, grids) do not recompute it."""
-    rows = collect_bounded(df, max_rows, what)
-    return df.sparkSession.createDataFrame(rows, df.schema)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -64,23 +38,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _literal(value, data_type):
-    if isinstance(data_type, TimestampNTZType) and value is not None:
-        return F.lit(value.isoformat(sep=" ")).cast(data_type)
-    return F.lit(value).cast(data_type)
-
-
-def with_rows_of(left: DataFrame, right: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Give every row of ``left`` one copy per row of the small control table ``right``.
-
-    The right side is a control table (inventory, window list, metric list);
-    its rows are checked against ``max_rows``, placed in the plan as a constant
-    array and exploded, so ``left`` stays distributed and nothing is shuffled.
-    """
-    rows = collect_bounded(right, max_rows, what)
-    schema = right.schema
-    items = [F.struct(*[_literal(r[f.name], f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
-    if not items:
-        return left.limit(0).select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    exploded = left.withColumn("_right", F.explode(F.array(*items)))
-    return exploded.select(*left.columns, *[F.col("_right")[f.name].alias(f.name) for f in schema.fields])
+def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` with every row of ``right``: the cells of a report, which exist with or without data."""
+    return left.crossJoin(right)

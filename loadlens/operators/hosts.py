@@ -10,28 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from loadlens.operators.dims import broadcast_if_small, collect_bounded
-
 
 def full_match(text: Column, pattern: Column) -> Column:
     """The whole of ``text`` matches ``pattern``; alternatives are anchored too."""
     return F.regexp_like(text, F.concat(F.lit("^(?:"), pattern, F.lit(")\\z")))
 
 
-def target_sources(targets: DataFrame) -> list[tuple[str, str]]:
-    """Distinct (endpoint, database) pairs named by the inventory."""
-    rows = collect_bounded(targets.select("endpoint", "database").distinct(), 100_000, "inventory sources")
-    return [(r.endpoint, r.database) for r in rows]
-
-
 def restrict_to_sources(points: DataFrame, targets: DataFrame) -> DataFrame:
-    """Keep points of the inventory's endpoints and databases; the IN lists reach the scan."""
-    pairs = target_sources(targets)
-    if not pairs:
-        return points.limit(0)
-    endpoints = sorted({p[0] for p in pairs})
-    databases = sorted({p[1] for p in pairs})
-    return points.filter(F.col("endpoint").isin(endpoints) & F.col("database").isin(databases))
+    """Keep points of the inventory's endpoints and databases."""
+    return points.join(targets.select("endpoint", "database").distinct(), ["endpoint", "database"], "left_semi")
 
 
 def host_catalogue(points: DataFrame) -> DataFrame:
@@ -54,7 +41,7 @@ def match_hosts(targets: DataFrame, catalogue: DataFrame) -> DataFrame:
         & (F.col("t.database") == F.col("c.database"))
         & full_match(F.col("c.host"), F.col("t.host_pattern"))
     )
-    return t.join(broadcast_if_small(c), cond).select("t.*", F.col("c.host"), F.col("c.n_points"))
+    return t.join(c, cond).select("t.*", F.col("c.host"), F.col("c.n_points"))
 
 
 def resolve_targets(targets: DataFrame, points: DataFrame) -> DataFrame:
@@ -70,7 +57,7 @@ def resolve_targets(targets: DataFrame, points: DataFrame) -> DataFrame:
         & (F.col("t.database") == F.col("c.database"))
         & full_match(F.col("c.host"), F.col("t.host_pattern"))
     )
-    return t.join(broadcast_if_small(c), cond, "left").select(
+    return t.join(c, cond, "left").select(
         F.col("t.conf_file").alias("conf_file"), F.col("t.line_no").alias("line_no"),
         F.col("t.host_pattern").alias("host_pattern"), F.col("t.alias").alias("alias"),
         F.col("c.host").alias("host"), F.col("c.n_points").cast("bigint").alias("n_points"))

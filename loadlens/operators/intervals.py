@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from loadlens.functions import epoch_micros, ntz_literal
-from loadlens.operators.dims import broadcast_if_small, collect_bounded
 
 _HOUR_US = 3_600_000_000
 
@@ -27,18 +26,24 @@ def hour_bin(ts) -> F.Column:
 
 def time_bounds(windows: DataFrame, start: str = "start_utc", end: str = "end_utc"):
     """Earliest start and latest end over valid windows, for a literal scan filter."""
-    row = collect_bounded(
-        valid_windows(windows, start, end).agg(F.min(start).alias("lo"), F.max(end).alias("hi")), 1, "bounds")[0]
-    return row.lo, row.hi
+    return valid_windows(windows, start, end).agg(F.min(start), F.max(end)).first()
 
 
-def restrict_to_bounds(points: DataFrame, windows: DataFrame, start: str = "start_utc",
-                       end: str = "end_utc") -> DataFrame:
-    """Keep points inside the overall window span; the bounds reach the Parquet scan."""
+def in_any_window(points: DataFrame, windows: DataFrame, start: str = "start_utc", end: str = "end_utc") -> DataFrame:
+    """Keep points that some window holds. The overall span reaches the Parquet scan,
+    and what lies between windows goes before any shuffle of points."""
     lo, hi = time_bounds(windows, start, end)
     if lo is None:
         return points.limit(0)
-    return points.filter((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") <= ntz_literal(hi)))
+    p = points.filter((F.col("ts") >= ntz_literal(lo)) & (F.col("ts") <= ntz_literal(hi))).alias("_p")
+    w = _binned(windows, start, end).select("_bin", start, end).distinct().alias("_w")
+    cond = (hour_bin(F.col("_p.ts")) == F.col("_w._bin")) & F.col("_p.ts").between(F.col(f"_w.{start}"), F.col(f"_w.{end}"))
+    return p.join(w, cond, "left_semi")
+
+
+def _binned(windows: DataFrame, start: str, end: str) -> DataFrame:
+    return valid_windows(windows, start, end).withColumn(
+        "_bin", F.explode(F.sequence(hour_bin(F.col(start)), hour_bin(F.col(end)))))
 
 
 def attach_windows(points: DataFrame, windows: DataFrame, start: str = "start_utc",
@@ -48,10 +53,8 @@ def attach_windows(points: DataFrame, windows: DataFrame, start: str = "start_ut
     The window side carries all its columns; ``points`` must not share names
     with it except through the bin.
     """
-    bins = valid_windows(windows, start, end).withColumn(
-        "_bin", F.explode(F.sequence(hour_bin(F.col(start)), hour_bin(F.col(end)))))
     pts = points.withColumn("_bin", hour_bin(F.col("ts")))
-    w = broadcast_if_small(bins).alias("_w")
+    w = _binned(windows, start, end).alias("_w")
     p = pts.alias("_p")
     cond = (F.col("_p._bin") == F.col("_w._bin")) & F.col("_p.ts").between(F.col(f"_w.{start}"), F.col(f"_w.{end}"))
     joined = p.join(w, cond)

@@ -8,20 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.operators.derive import Step, derive_long, derive_wide, plan_steps
-from loadlens.operators.dims import collect_bounded, reliable_checkpoint
+from loadlens.operators.dims import reliable_checkpoint
 from loadlens.plans.discovery import discover_metrics_of
 from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
 from loadlens.plans.report import host_report_of, label_order, load_targets_raw
 from loadlens.plans.runs import _run_inputs, compare_runs_of, label_repeats_of, run_reports_of, run_tags_of
+from loadlens.plans.saved import passed_over, step_sets
 from loadlens.sources.control import load_transforms
 from loadlens.sources.tables import read_table
 
-MAX_STEPS = 100_000
-
 
 def steps_by_set(transforms: DataFrame) -> dict[str, list[Step]]:
     """Parsed steps grouped by transformation folder, in step order."""
-    rows = collect_bounded(transforms, MAX_STEPS, "transformation steps")
+    rows = transforms.collect()
     out: dict[str, list[Step]] = {}
     for r in rows:
         out.setdefault(r.transform_dir, []).append(
@@ -92,3 +91,12 @@ def derive_runs(spark: SparkSession, base: str) -> DataFrame:
     wide = wide_by_label(merged, keys, labels)
     sets = steps_by_set(load_transforms(read_table(spark, base, "transform_lines")))
     return derive_sets(wide, keys, labels, sets)
+
+
+def derive_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Steps of ``base`` that its reports have no columns for, with the missing names."""
+    inputs = Inputs.load(spark, base)
+    resolved = discover_metrics_of(inputs.points, load_targets_raw(inputs), inputs.selection_lines)
+    offered = resolved.agg(F.collect_set("label").alias("labels"))
+    sets = step_sets(load_transforms(read_table(spark, base, "transform_lines"))).crossJoin(offered)
+    return sets.select("transform_dir", F.explode(passed_over(F.col("labels"), F.col("steps"))).alias("s")).select("transform_dir", "s.*")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loadlens.config import LABEL_PREFIX, LOOKBACK_SECONDS
 from loadlens.functions import column_label, ntz_literal
-from loadlens.operators.dims import broadcast_if_small, materialize_small
+from loadlens.operators.dims import reliable_checkpoint
 from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_sources
 from loadlens.sources.control import load_selections, load_targets, pattern_regex
 from loadlens.sources.points import land_points
@@ -38,7 +38,7 @@ def live_measurements(points: DataFrame, targets: DataFrame, as_of: dt.datetime
     recent = restrict_to_sources(points, targets).filter((F.col("ts") >= lo) & (F.col("ts") <= hi))
     landed = land_points(recent).filter(F.col("value").isNotNull())
     hosts = match_hosts(targets, host_catalogue(landed)).select("endpoint", "database", "host").distinct()
-    live = landed.join(broadcast_if_small(hosts), ["endpoint", "database", "host"], "left_semi")
+    live = landed.join(hosts, ["endpoint", "database", "host"], "left_semi")
     return live.groupBy("endpoint", "database", "measurement").agg(
         F.countDistinct("host").alias("n_hosts"))
 
@@ -57,7 +57,7 @@ def discover_metrics_from(selections: DataFrame, live: DataFrame, prefix: str =
     patterns = selections.filter(F.col("is_pattern")).select(
         "list_file", "agg", pattern_regex(F.col("metric")).alias("regex"))
     names = live.select("measurement").distinct()
-    found = names.join(broadcast_if_small(patterns), F.regexp_like(F.col("measurement"), F.col("regex")))
+    found = names.join(patterns, F.regexp_like(F.col("measurement"), F.col("regex")))
     found = found.select("list_file", "agg", "measurement").distinct()
     found = found.join(literal.select("list_file", "measurement"), ["list_file", "measurement"], "left_anti")
     n_literal = literal.groupBy("list_file").agg(F.count(F.lit(1)).alias("_n"))
@@ -85,7 +85,7 @@ def discover_metrics_of(points: DataFrame, targets: DataFrame, selection_lines:
         live = points.sparkSession.createDataFrame([], "endpoint string, database string, measurement string, n_hosts bigint")
     else:
         live = live_measurements(points, targets, as_of, lookback_seconds)
-    return materialize_small(discover_metrics_from(selections, live), 1_000_000, "resolved selections")
+    return reliable_checkpoint(discover_metrics_from(selections, live))
 
 
 def write_resolved_lists(resolved: DataFrame, path: str) -> None:

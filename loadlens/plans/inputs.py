@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.config import DEFAULT_ZONE, TRIM_SECONDS
-from loadlens.operators.dims import broadcast_if_small, reliable_checkpoint
-from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_sources
-from loadlens.operators.intervals import attach_windows, restrict_to_bounds
+from loadlens.operators.dims import reliable_checkpoint
+from loadlens.operators.hosts import host_catalogue, match_hosts
+from loadlens.operators.intervals import attach_windows, in_any_window
 from loadlens.sources.control import load_selections, load_targets, load_windows
 from loadlens.sources.points import land_points
 from loadlens.sources.tables import read_table
@@ -55,31 +55,28 @@ def prepared_windows(windows: DataFrame) -> DataFrame:
 
 
 def host_map(points: DataFrame, targets: DataFrame) -> DataFrame:
-    """(target, host) pairs for the hosts reporting in ``points``, materialized once.
+    """(target, host) pairs for the hosts reporting in ``points``, computed once.
 
-    The map is as large as targets times matching hosts; it is checkpointed so
-    that counting it for the broadcast decision does not rescan the points.
+    The map is as large as targets times matching hosts. It is checkpointed,
+    since reports read it more than once and each reading would scan the points.
     """
-    pairs = match_hosts(targets, host_catalogue(points)).drop("n_points")
-    return reliable_checkpoint(pairs)
+    return reliable_checkpoint(match_hosts(targets, host_catalogue(points)).drop("n_points"))
 
 
 def matched_points(points: DataFrame, targets: DataFrame, windows: DataFrame,
-                   measurements: list[str] | None = None, keep_null: bool = False) -> DataFrame:
+                   measurements: DataFrame | None = None, keep_null: bool = False) -> DataFrame:
     """Landed points of each target (hosts pooled) inside each window.
 
-    Filters on key columns (inventory sources, the overall window span and,
-    when given, the measurement names) run before de-duplication and reach the
-    Parquet scan. The result carries the target and window columns.
+    Everything that only looks at key columns runs before de-duplication: the
+    windows, the inventory's hosts and, when given, the names in the table
+    ``measurements``. The result carries the target and window columns.
     """
-    pts = restrict_to_bounds(restrict_to_sources(points, targets), windows)
+    pts = in_any_window(points, windows)
     if measurements is not None:
-        pts = pts.filter(F.col("measurement").isin(sorted(set(measurements))))
+        pts = pts.join(measurements.select("measurement").distinct(), "measurement", "left_semi")
     hosts = host_map(pts, targets)
-    keys = broadcast_if_small(hosts.select("endpoint", "database", "host").distinct())
-    pts = pts.join(keys, ["endpoint", "database", "host"], "left_semi")
-    landed = land_points(pts)
+    keys = hosts.select("endpoint", "database", "host").distinct()
+    landed = land_points(pts.join(keys, ["endpoint", "database", "host"], "left_semi"))
     if not keep_null:
         landed = landed.filter(F.col("value").isNotNull())
-    tagged = landed.join(broadcast_if_small(hosts), ["endpoint", "database", "host"])
-    return attach_windows(tagged, windows)
+    return attach_windows(landed.join(hosts, ["endpoint", "database", "host"]), windows)

@@ -15,7 +15,7 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from loadlens.operators.dims import with_rows_of
+from loadlens.operators.dims import every_combination
 from loadlens.sources.control import pattern_regex
 from loadlens.sources.responses import decode_responses_of
 
@@ -30,19 +30,17 @@ def _slashed(regex):
     return F.concat(F.lit("/"), F.replace(regex, F.lit("/"), F.lit("\\/")), F.lit("/"))
 
 
-def build_requests(targets: DataFrame, windows: DataFrame, selections: DataFrame,
-                   max_rows: int = 1_000_000) -> DataFrame:
+def build_requests(targets: DataFrame, windows: DataFrame, selections: DataFrame) -> DataFrame:
     """One raw-value query per target, window and selection line.
 
     Names are quoted and patterns slashed with their delimiters escaped, so no
     name can change the query's shape.
     """
-    grid = with_rows_of(
+    grid = every_combination(
         targets.select("endpoint", "database", "host_pattern", F.col("line_no").alias("conf_line"), "conf_file"),
-        windows.select("range_file", F.col("line_no").alias("range_line"), "start_utc", "end_utc"),
-        max_rows, "windows")
-    grid = with_rows_of(grid, selections.select("list_file", F.col("line_no").alias("list_line"), "metric",
-                                                "is_pattern"), max_rows, "selections")
+        windows.select("range_file", F.col("line_no").alias("range_line"), "start_utc", "end_utc"))
+    grid = every_combination(grid, selections.select("list_file", F.col("line_no").alias("list_line"), "metric",
+                                                "is_pattern"))
     source = F.when(F.col("is_pattern"), _slashed(pattern_regex(F.col("metric")))).otherwise(
         _quoted_name(F.col("metric")))
     query = F.concat(

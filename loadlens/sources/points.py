@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from loadlens.functions import epoch_micros
+
 POINT_KEY = ["endpoint", "database", "measurement", "host", "ts"]
 POINT_COLUMNS = POINT_KEY + ["value", "received_at"]
 
@@ -18,19 +20,16 @@ POINT_COLUMNS = POINT_KEY + ["value", "received_at"]
 def land_points(raw: DataFrame) -> DataFrame:
     """One current row per series and instant, with its UTC ``day``.
 
-    A single hash aggregate: every task combines the rows it holds before the
-    shuffle, and the key includes ``ts``, so a busy host spreads evenly. The
-    struct maximum orders by ``received_at`` then ``value`` with NULL lowest.
-    Filters on key columns may be applied to ``raw`` first; they commute with
-    this step and cut the shuffle to the rows a query needs.
+    The rows are shuffled once, by their whole key. It includes ``ts``, so a busy
+    host spreads evenly. Two hash aggregates then take the largest value of each
+    arrival time and the latest arrival. Filters on key columns may be applied to
+    ``raw`` first; they commute with this step and cut the shuffle to the rows a
+    query needs.
     """
-    latest = F.max(F.struct("received_at", "value")).alias("_latest")
-    return raw.groupBy(*POINT_KEY).agg(latest).select(
-        *POINT_KEY,
-        F.col("_latest.value").alias("value"),
-        F.col("_latest.received_at").alias("received_at"),
-        F.to_date(F.col("ts")).alias("day"),
-    )
+    arrivals = raw.repartition(*POINT_KEY).groupBy(*POINT_KEY, "received_at").agg(F.max("value").alias("value"))
+    arrived = F.coalesce(epoch_micros(F.col("received_at")), F.lit(-(1 << 63)))
+    return arrivals.groupBy(*POINT_KEY).agg(
+        F.max_by("value", arrived).alias("value"), F.max("received_at").alias("received_at")).withColumn("day", F.to_date("ts"))
 
 
 def write_landed(landed: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import statistics
 import pytest
 
 from loadlens.operators.aggregates import aggregate, approx_median
+from loadlens.operators.dims import every_combination
 
 START = dt.datetime(2024, 5, 6, 0, 0, 0)
 
@@ -102,3 +103,17 @@ def test_interval_join_counts_each_window_once(spark):
     got = sorted((r.range_line, r.value) for r in attach_windows(pts, windows).collect())
     assert got == [(1, 0.0), (1, 30.0), (1, 59.0), (1, 61.0),
                    (2, 30.0), (2, 59.0), (2, 61.0), (3, 30.0), (3, 59.0), (3, 61.0)]
+
+
+def test_median_of_a_group_that_is_mostly_one_value(spark):
+    rows = [("a", 0.0)] * 900 + [("a", float(k)) for k in range(1, 101)] + [("b", 1.0), ("b", 4.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    assert dict(aggregate(df, ["g"], "median").collect()) == {"a": 0.0, "b": 2.5}
+
+
+def test_grids_are_joined_not_written_into_the_plan(spark, capsys):
+    left, right = spark.range(3000).toDF("a"), spark.range(2000).toDF("b")
+    grid = every_combination(left, right)
+    assert grid.count() == 6_000_000
+    grid.explain()
+    assert len(capsys.readouterr().out) < 5_000

@@ -58,7 +58,8 @@ def test_host_report_cells(inputs):
     ("sum", 16.0), ("max", 7.0), ("min", 1.0), ("count", 4.0), ("spread", 6.0), ("stddev", 2.581989),
     ("median", 4.0), ("mode", 1.0), ("first", 1.0), ("last", 7.0), ("integral", 290.0)])
 def test_first_cell_under_every_aggregate(inputs, agg, want):
-    pts = matched_points(inputs.points, inputs.targets, inputs.windows, measurements=["netdata.cpu.user"])
+    selected = inputs.points.sparkSession.createDataFrame([("netdata.cpu.user",)], "measurement string")
+    pts = matched_points(inputs.points, inputs.targets, inputs.windows, measurements=selected)
     cell = pts.filter((F.col("alias") == "front") & (F.col("range_line") == 1))
     value = aggregate(cell, ["conf_file"], agg).collect()[0].value
     assert value == pytest.approx(want, abs=1e-6)
