@@ -1,105 +1,71 @@
-"""Pulling raw points from the monitoring databases over HTTP.
+"""The monitoring databases' HTTP query interface, as a transport for pulling points.
 
-Requests are a DataFrame (one per target, window and selection), spread over
-tasks and sent by a pluggable transport inside ``mapInPandas``; the answers
-are decoded like any stored response. Aggregation is left to Spark, so only
-raw values are requested.
+Requests are a DataFrame, spread over tasks. Only raw values are asked for, grouped by host so that
+each series carries its host tag; aggregation is left to Spark.
 """
 
 from __future__ import annotations
 
+import urllib.error
 import urllib.parse
 import urllib.request
-from typing import Callable, Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from loadlens.operators.dims import every_combination
-from loadlens.sources.control import pattern_regex
-from loadlens.sources.responses import decode_responses_of
 
-ANSWER_SCHEMA = "request_id long, endpoint string, database string, query string, http_status int, body string"
-
-
-def _quoted_name(name):
-    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('\\"')), F.lit('"'))
-
-
-def _slashed(regex):
+def _slashed(regex: Column) -> Column:
     return F.concat(F.lit("/"), F.replace(regex, F.lit("/"), F.lit("\\/")), F.lit("/"))
 
 
-def build_requests(targets: DataFrame, windows: DataFrame, selections: DataFrame) -> DataFrame:
-    """One raw-value query per target, window and selection line.
+def query_text() -> Column:
+    """The raw-value query of a request.
 
     Names are quoted and patterns slashed with their delimiters escaped, so no
     name can change the query's shape.
     """
-    grid = every_combination(
-        targets.select("endpoint", "database", "host_pattern", F.col("line_no").alias("conf_line"), "conf_file"),
-        windows.select("range_file", F.col("line_no").alias("range_line"), "start_utc", "end_utc"))
-    grid = every_combination(grid, selections.select("list_file", F.col("line_no").alias("list_line"), "metric",
-                                                "is_pattern"))
-    source = F.when(F.col("is_pattern"), _slashed(pattern_regex(F.col("metric")))).otherwise(
-        _quoted_name(F.col("metric")))
-    query = F.concat(
-        F.lit('SELECT "value" FROM '), source,
-        F.lit(' WHERE ("host" =~ '), _slashed(F.concat(F.lit("^"), F.col("host_pattern"), F.lit("$"))),
-        F.lit(") AND time >= '"), F.replace(F.col("start_utc").cast("string"), F.lit(" "), F.lit("T")),
-        F.lit("Z' AND time <= '"), F.replace(F.col("end_utc").cast("string"), F.lit(" "), F.lit("T")), F.lit("Z'"))
-    valid = F.col("start_utc") <= F.col("end_utc")
-    return grid.filter(valid).select(
-        F.xxhash64("conf_file", "conf_line", "range_file", "range_line", "list_file", "list_line").alias("request_id"),
-        "endpoint", "database", query.alias("query"))
-
-
-def http_transport(timeout_seconds: float = 30.0, scheme: str = "http") -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Transport that sends ``GET <scheme>://<endpoint>/query?db=..&q=..`` per request."""
+    name = F.concat(F.lit('"'), F.replace("measurement", F.lit('"'), F.lit('\\"')), F.lit('"'))
+    time = lambda c: F.concat(F.lit("'"), F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("'"))
+    return F.concat(
+        F.lit('SELECT "value" FROM '), F.when(F.col("is_regex"), _slashed(F.col("measurement"))).otherwise(name),
+        F.lit(' WHERE ("host" =~ '), _slashed(F.concat(F.lit("^("), F.col("host_pattern"), F.lit(")$"))),
+        F.lit(") AND time >= "), time("start_utc"), F.lit(" AND time <= "), time("end_utc"), F.lit(' GROUP BY "host"'))
+
+
+def http_transport(timeout_seconds: float = 30.0, scheme: str = "http", tasks: int | None = None,
+                   fetch: Callable[[str, float], tuple[int, str]] | None = None) -> Callable[[DataFrame, int], DataFrame]:
+    """Send each request as ``GET <scheme>://<endpoint>/query?db=..&q=..``, from ``tasks`` tasks.
+
+    ``fetch`` takes an address and a time limit and gives status and body; it raises OSError if there
+    is no reply, which shows as a NULL status.
+    """
+    fetch = fetch or read_url
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies = [], []
-            for endpoint, database, query in zip(batch["endpoint"], batch["database"], batch["query"]):
-                params = urllib.parse.urlencode({"db": database, "q": query})
-                url = f"{scheme}://{endpoint}/query?{params}"
+            replies = []
+            for endpoint, database, query in zip(batch["endpoint"], batch["database"], batch["query"], strict=True):
                 try:
-                    with urllib.request.urlopen(url, timeout=timeout_seconds) as resp:
-                        statuses.append(resp.status)
-                        bodies.append(resp.read().decode("utf-8", "replace"))
-                except urllib.error.HTTPError as err:
-                    statuses.append(err.code)
-                    bodies.append(err.read().decode("utf-8", "replace"))
+                    replies.append(fetch(f"{scheme}://{endpoint}/query?{urllib.parse.urlencode({'db': database, 'q': query})}", timeout_seconds))
                 except OSError:
-                    statuses.append(None)
-                    bodies.append(None)
-            yield batch.assign(http_status=pd.array(statuses, dtype="Int32"), body=bodies)
-
-    return send
+                    replies.append((None, None))
+            yield batch.drop(columns="query").assign(http_status=pd.array([r[0] for r in replies], dtype="Int32"),
+                                                     body=pd.Series([r[1] for r in replies], dtype=object, index=batch.index))
 
+    def transport(requests: DataFrame, attempt: int) -> DataFrame:
+        schema = StructType([*requests.schema]).add("http_status", IntegerType()).add("body", StringType())
+        spread = requests.repartition(tasks) if tasks else requests
+        return spread.withColumn("query", query_text()).mapInPandas(send, schema)
 
-def send_requests(requests: DataFrame, transport, partitions: int | None = None) -> DataFrame:
-    """Answers for ``requests`` from ``transport``, requests spread over ``partitions`` tasks."""
-    spread = requests.repartition(partitions) if partitions else requests
-    return spread.mapInPandas(transport, ANSWER_SCHEMA)
+    return transport
 
 
-def replay_requests(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Answers taken from stored responses with the same endpoint, database and query.
-
-    Lets a report be rebuilt offline from a capture of earlier answers.
-    """
-    latest = recorded.groupBy("endpoint", "database", "query").agg(
-        F.max_by(F.struct("http_status", "body"), "requested_at").alias("_a"))
-    return requests.join(latest, ["endpoint", "database", "query"]).select(
-        "request_id", "endpoint", "database", "query",
-        F.col("_a.http_status").alias("http_status"), F.col("_a.body").alias("body"))
-
-
-def answers_to_points(answers: DataFrame) -> DataFrame:
-    """Decoded answers as raw points: endpoint, database, measurement, host, ts, value."""
-    decoded = decode_responses_of(answers)
-    meta = answers.select("request_id", "endpoint", "database",
-                          F.regexp_extract("query", "/\\^(.*?)\\$/", 1).alias("host"))
-    return decoded.join(meta, "request_id").select(
-        "endpoint", "database", "measurement", "host", "ts", "value")
+def read_url(address: str, timeout_seconds: float) -> tuple[int, str]:
+    """Status and body of an address; an error answer is an answer too."""
+    try:
+        with urllib.request.urlopen(address, timeout=timeout_seconds) as reply:
+            return reply.status, reply.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", "replace")
