@@ -49,7 +49,7 @@ def compressor(words: list[str]) -> zstandard.ZstdCompressor:
     """A compressor whose dictionary is these words, the last the cheapest to refer to."""
     content = " ".join(["", *words, ""]).encode() + MARKER
     settings = zstandard.ZstdCompressionParameters.from_level(
-        13, source_size=80, dict_size=len(content), min_match=4, strategy=zstandard.STRATEGY_BTOPT,
+        1, source_size=80, dict_size=len(content), min_match=4, hash_log=12, strategy=zstandard.STRATEGY_FAST,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
