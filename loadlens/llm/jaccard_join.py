@@ -28,9 +28,9 @@ from loadlens.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 
 #: A family with more n-grams than this in all its sets is joined as pairs of blocks of about this size.
-BLOCK_NGRAMS = 2_000_000
-#: Cells of so many documents are compared directly.
-CELL = 256
+BLOCK_NGRAMS = 1_000_000
+#: Cells of so many documents are compared directly, by tables of so many n-grams.
+CELL, COLUMNS = 256, 1 << 14
 PIVOTS = 12
 
 #: Bits of the table by which the second reading of the texts picks family members.
@@ -137,18 +137,26 @@ class Region:
         both = np.array([np.count_nonzero(has[self.own(i)]) for i in members])
         return 1 - both / np.maximum(1, self.sizes[members] + self.sizes[pivot] - both)
 
+    def entries(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and n-gram of every n-gram of ``members``."""
+        lengths = self.offsets[members + 1] - self.offsets[members]
+        return np.repeat(np.arange(len(members)), lengths), np.concatenate([self.grams[:0], *map(self.own, members)])
+
     def compare(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Link all close pairs between two small groups."""
-        used, number = np.unique(np.concatenate([self.own(i) for i in left] or [self.grams[:0]]), return_inverse=True)
-        if not len(used):
-            return
-        a = np.zeros((len(left), len(used)), dtype=np.float32)
-        a[np.repeat(np.arange(len(left)), [len(self.own(i)) for i in left]), number] = 1
-        b = np.zeros((len(right), len(used)), dtype=np.float32)
-        for k, i in enumerate(right):
-            at = np.searchsorted(used, own := self.own(i)).clip(max=len(used) - 1)
-            b[k, at[used[at] == own]] = 1
-        both = np.rint(a @ b.T).astype(np.int64)
+        """Link all close pairs between two small groups, counting common n-grams COLUMNS at a time."""
+        (rows, grams), (others, theirs) = self.entries(left), self.entries(right)
+        used, grams = np.unique(grams, return_inverse=True)
+        both = np.zeros((len(left), len(right)), dtype=np.int64)
+        if len(used):
+            at = np.searchsorted(used, theirs).clip(max=len(used) - 1)
+            known = used[at] == theirs
+            others, theirs = others[known], at[known]
+        for low in range(0, len(used), COLUMNS):
+            has = [np.zeros((len(x), COLUMNS), dtype=np.float32) for x in (left, right)]
+            for matrix, row, column in zip(has, (rows, others), (grams, theirs), strict=True):
+                here = (column >= low) & (column < low + COLUMNS)
+                matrix[row[here], column[here] - low] = 1
+            both += np.rint(has[0] @ has[1].T).astype(np.int64)
         union = self.sizes[left][:, None] + self.sizes[right][None, :] - both
         for x, y in zip(*np.nonzero((100 * both >= self.percent * union) & (union > 0)), strict=True):
             self.root[self.find(int(left[x]))] = self.find(int(right[y]))
