@@ -1,6 +1,8 @@
-"""Names for helper columns that no column of a table has."""
+"""Small helpers for building column expressions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def free_prefix(df: DataFrame) -> str:
@@ -9,3 +11,8 @@ def free_prefix(df: DataFrame) -> str:
     while any(c.startswith(prefix) for c in df.columns):
         prefix += "_"
     return prefix
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -10,10 +10,9 @@ All of it is column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from loadlens.llm.columns import bind
 from loadlens.sources.tables import read_table
 
 WORDS = 5
@@ -26,11 +25,6 @@ TRIES = 24
 RANGE_ROWS, MOST_RANGES = 2_000, 100_000
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def text_hashes(text: Column) -> Column:
     """Non-negative hashes of all runs of WORDS words of a text, lower-cased; of the whole text if it has fewer."""
     def runs(hashes: Column) -> Column:

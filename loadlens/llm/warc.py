@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from loadlens.llm.columns import bind
+from loadlens.operators.dims import reliable_checkpoint
+
 #: Headers of a 304 answer that replace those of the stored one; the others describe the missing body.
 REPLACED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
@@ -18,8 +21,12 @@ def header_map(block: Column) -> Column:
     """The ``Name: value`` lines of a header block as a map with lower-case names; the last of a name counts."""
     pairs = F.transform(F.filter(F.split(block, _LINE), lambda line: line.contains(":")), lambda line: F.struct(
         F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"), F.trim(F.substr(line, F.instr(line, ":") + 1)).alias("value")))
-    last = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda q: q["name"] == p["name"]))
-    return F.map_from_entries(last)
+
+    def last_of_each(found: Column) -> Column:
+        names = found["name"]
+        return F.map_from_entries(F.filter(found, lambda p, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), p["name"])))
+
+    return bind(pairs, last_of_each)
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
@@ -28,12 +35,13 @@ def parse_records(raw: DataFrame) -> DataFrame:
     Returns record_id, url, fetched_at, kind (``response``, ``revisit`` and so on), status, headers and
     body. What a record lacks is null; text that is no record gives a row of nulls.
     """
-    parts = F.split("record", _LINE * 2, 3)
-    parsed = raw.select(header_map(F.get(parts, F.lit(0))).alias("warc"), F.get(parts, F.lit(1)).alias("http"), F.get(parts, F.lit(2)).alias("body"))
+    part = lambda k: F.get("parts", F.lit(k))
+    parsed = raw.select(F.split("record", _LINE * 2, 3).alias("parts")).select(
+        bind(part(0), header_map).alias("warc"), part(1).alias("http"), part(2).alias("body"))
     return parsed.select(
         F.col("warc")["warc-record-id"].alias("record_id"), F.col("warc")["warc-target-uri"].alias("url"),
         F.try_to_timestamp(F.col("warc")["warc-date"]).alias("fetched_at"), F.col("warc")["warc-type"].alias("kind"),
-        F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"), header_map(F.col("http")).alias("headers"), "body")
+        F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"), bind(F.col("http"), header_map).alias("headers"), "body")
 
 
 def canonical_url(url: Column) -> Column:
@@ -73,8 +81,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     largest id counts. Repeated revisits are each resolved; of full records with one id, one is used.
     """
     tag = F.regexp_replace(F.col("headers")["etag"], "^W/", "")
-    marked = records.select("record_id", "fetched_at", "kind", "status", canonical_url(F.col("url")).alias("address"), tag.alias("etag"),
-                            F.col("headers")["last-modified"].alias("modified"), F.col("headers").alias("own_headers"), "url")
+    # All but the bodies, which only completed records need again.
+    marked = reliable_checkpoint(records.select(
+        "record_id", "fetched_at", "kind", "status", canonical_url(F.col("url")).alias("address"), tag.alias("etag"),
+        F.col("headers")["last-modified"].alias("modified"), F.col("headers").alias("own_headers"), "url"))
     revisit = (F.col("kind") == "revisit") | (F.col("status") == 304)
     found = latest_before(marked.where(F.coalesce(revisit | (F.col("kind") == "response"), F.lit(False))).drop("url", "own_headers")
                           .distinct()).where(revisit).select("record_id", "fetched_at", "address", "source")
@@ -85,7 +95,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     bodies = records.where((F.col("kind") == "response") & (F.col("status") == 200)).dropDuplicates(["record_id"]).select(
         F.col("record_id").alias("source_id"), F.col("status").alias("full_status"), F.col("headers").alias("full_headers"), "body")
     kept = F.map_filter("own_headers", lambda name, _: name.isin(*REPLACED))
-    merged = F.map_concat(F.map_filter("full_headers", lambda name, _: ~F.map_contains_key(kept, name)), kept)
+    merged = bind(kept, lambda own: F.map_concat(F.map_filter("full_headers", lambda name, _: ~F.map_contains_key(own, name)), own))
     completed = revisits.join(bodies, "source_id", "left").select(
         "record_id", "url", "fetched_at", "kind", F.coalesce("full_status", "status").alias("status"),
         F.coalesce(merged, "own_headers").alias("headers"), "body", "outcome", "source_id")
