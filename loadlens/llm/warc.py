@@ -93,10 +93,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "outcome", F.when(F.col("source").isNull(), "missing").when(same, "resolved").otherwise("changed")).withColumn(
         "source_id", F.when(F.col("outcome") == "resolved", F.col("source.record_id")))
     bodies = records.where((F.col("kind") == "response") & (F.col("status") == 200)).dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("source_id"), F.col("status").alias("full_status"), F.col("headers").alias("full_headers"), "body")
+        F.col("record_id").alias("sought"), F.lit(True).alias("found"), F.col("status").alias("full_status"),
+        F.col("headers").alias("full_headers"), "body")
+    # Revisits without a source are dealt by their own id, which matches nothing, instead of all by NULL.
+    revisits = revisits.withColumn("sought", F.coalesce("source_id", "record_id")).withColumn("found", F.col("source_id").isNotNull())
     kept = F.map_filter("own_headers", lambda name, _: name.isin(*REPLACED))
     merged = bind(kept, lambda own: F.map_concat(F.map_filter("full_headers", lambda name, _: ~F.map_contains_key(own, name)), own))
-    completed = revisits.join(bodies, "source_id", "left").select(
+    completed = revisits.join(bodies, ["sought", "found"], "left").select(
         "record_id", "url", "fetched_at", "kind", F.coalesce("full_status", "status").alias("status"),
         F.coalesce(merged, "own_headers").alias("headers"), "body", "outcome", "source_id")
     full = records.where(F.coalesce(~revisit, F.lit(True))).select(
