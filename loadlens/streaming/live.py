@@ -10,7 +10,7 @@ from loadlens.plans.discovery import discover_metrics_of
 from loadlens.plans.inputs import Inputs, WINDOW_KEY
 from loadlens.plans.report import REPORT_COLUMNS, host_report_of, load_targets_raw
 from loadlens.sources.tables import read_if_written, read_table
-from loadlens.streaming.store import merge_batch, read_landed, work_folder
+from loadlens.streaming.store import merge_batch, read_landed, stream_folder
 from loadlens.streaming.upsert import point_stream
 
 SERIES = ["endpoint", "database", "measurement", "host"]
@@ -55,7 +55,7 @@ def live_series_of(spark: SparkSession, root: str) -> DataFrame:
 
 def live_series_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` into live 10-second series; returns the result."""
-    root = work_folder(spark, "live-series", base)
+    root = stream_folder(spark, "live-series", base)
     start_live_series(point_stream(spark, base), root).awaitTermination()
     return live_series_of(spark, root)
 
@@ -109,6 +109,6 @@ def live_cells_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` while keeping the host report current; returns it."""
     inputs = Inputs.load(spark, base)
     selections = discover_metrics_of(inputs.points, load_targets_raw(inputs), read_table(spark, base, "selection_lines"))
-    root = work_folder(spark, "live-cells", base)
+    root = stream_folder(spark, "live-cells", base)
     start_live_cells(point_stream(spark, base), root, inputs, selections).awaitTermination()
     return live_cells_of(spark, root, inputs, selections)

@@ -15,18 +15,29 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.operators.dims import ensure_checkpoint_dir
 from loadlens.sources.points import POINT_COLUMNS, POINT_KEY, land_points
+from loadlens.sources.tables import single_file_version
 
 
-def work_folder(spark: SparkSession, name: str, base: str) -> str:
+def work_folder(spark: SparkSession, name: str, base: str, version: str = "") -> str:
     """The folder in which job ``name`` keeps its tables for the data folder ``base``.
 
     It is the same each time, so a later call goes on where the last one ended.
+    Another ``version`` of the data has a folder of its own and starts anew.
     Spark gives each application its own part of the checkpoint folder; this one
     lies beside those.
     """
     ensure_checkpoint_dir(spark)
     shared = spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
-    return f"{shared}/loadlens-{name}-{hashlib.sha256(base.encode()).hexdigest()[:16]}"
+    return f"{shared}/loadlens-{name}-{hashlib.sha256((base + version).encode()).hexdigest()[:16]}"
+
+
+def stream_folder(spark: SparkSession, name: str, base: str) -> str:
+    """The work folder of a job that streams the points of ``base``.
+
+    A stream knows files by their path and never reads one twice. A table that is
+    a single file is therefore streamed whole into a new folder once it is replaced.
+    """
+    return work_folder(spark, name, base, single_file_version(spark, base, "metric_points"))
 
 
 def arrivals_path(root: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.sources.points import POINT_COLUMNS
 from loadlens.sources.tables import read_table
-from loadlens.streaming.store import merge_batch, read_landed, work_folder
+from loadlens.streaming.store import merge_batch, read_landed, stream_folder
 
 POINT_SCHEMA = ("endpoint string, database string, measurement string, host string, "
                 "ts timestamp_ntz, value double, received_at timestamp_ntz")
@@ -40,7 +40,7 @@ def start_upsert(points: DataFrame, root: str, trigger_once: bool = True):
 
 def stream_points_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` into the landed table kept for it; returns that table."""
-    root = work_folder(spark, "upsert", base)
+    root = stream_folder(spark, "upsert", base)
     query = start_upsert(point_stream(spark, base), root)
     query.awaitTermination()
     return read_landed(spark, root)

@@ -1,6 +1,7 @@
 """Streaming and incremental jobs end equal to their batch counterparts, also after a stop."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -91,3 +92,16 @@ def test_a_second_call_continues_the_same_table(spark, scratch):
     table = ingest_points_incremental(spark, scratch)
     assert table.where("value = -1").count() == 5
     assert _same(table, quality.land_points_query(spark, scratch))
+
+
+def test_a_replaced_file_is_streamed_whole(spark, scratch):
+    rows = _table(spark, f"{scratch}/made", 1)
+    file = f"{scratch}/metric_points.parquet"
+    for n in (2, 5):
+        rows.limit(n).coalesce(1).write.parquet(f"{scratch}/{n}")
+        part = next(p for p in os.listdir(f"{scratch}/{n}") if p.endswith(".parquet"))
+        shutil.copyfile(f"{scratch}/{n}/{part}", file)
+        spark.catalog.refreshByPath(file)
+        for _ in range(2):
+            assert stream_points_upsert(spark, scratch).count() == n
+            assert live_series_stream(spark, scratch).agg({"n": "sum"}).first()[0] == n
