@@ -7,42 +7,54 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.functions import ntz_literal
+from loadlens.sources.points import POINT_COLUMNS
 from loadlens.sources.tables import read_if_written, read_table
 from loadlens.streaming.store import merge_batches, read_landed, work_folder
 
+PROGRESS = "batch string, merged_at timestamp_ntz, n_rows bigint, digest string"
+
 
 def _hour_start(col):
     return F.window(col, "1 hour").start
 
 
-def completed_batches(spark: SparkSession, root: str) -> set[str]:
-    """Batches recorded as merged in ``root``."""
-    done = read_if_written(spark, f"{root}/progress")
-    return set() if done is None else {r.batch for r in done.select("batch").distinct().collect()}
+def _batch_id(hour: dt.datetime) -> str:
+    return hour.strftime("%Y%m%d%H")
+
+
+def completed_batches(spark: SparkSession, root: str) -> dict[str, tuple]:
+    """Batches recorded as merged in ``root``, each with the row count and digest it had last."""
+    path = f"{root}/progress"
+    if read_if_written(spark, path) is None:
+        return {}
+    # Records of before rows were counted have nulls here, which equal no count.
+    last = F.max_by(F.struct("n_rows", "digest"), "merged_at").alias("last")
+    return {r.batch: tuple(r.last) for r in spark.read.schema(PROGRESS).parquet(path).groupBy("batch").agg(last).collect()}
 
 
-def _record(spark: SparkSession, root: str, batch_ids: list[str]) -> None:
+def _record(spark: SparkSession, root: str, batches: dict[str, tuple]) -> None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(b, now) for b in batch_ids]
-    (spark.createDataFrame(rows, "batch string, merged_at timestamp_ntz")
-     .write.mode("append").parquet(f"{root}/progress"))
+    rows = [(b, now, *state) for b, state in batches.items()]
+    spark.createDataFrame(rows, PROGRESS).write.mode("append").parquet(f"{root}/progress")
 
 
 def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
                        stop_after: int | None = None) -> int:
     """Merge ``raw`` into the landed table under ``root`` in one-hour batches of
-    ``received_at``, oldest first, skipping batches already recorded.
+    ``received_at``, oldest first, skipping batches already recorded with the same rows.
 
-    A batch is recorded only after its merge finished. ``hours_per_job``
+    An hour that got more or other rows since is merged again, which replaces its
+    arrivals. A batch is recorded only after its merge finished. ``hours_per_job``
     consecutive batches share one Spark job (their arrivals are still logged
     and recorded per hour). ``stop_after`` ends the run after that many
     batches, as an interrupted run would. Returns the number merged.
     """
     spark = raw.sparkSession
-    hours = raw.select(_hour_start(F.col("received_at")).alias("h")).distinct()
-    pending = sorted(r.h for r in hours.collect())
+    digest = F.sum(F.xxhash64(*POINT_COLUMNS).cast("decimal(20,0)")).cast("string")
+    hours = raw.groupBy(_hour_start(F.col("received_at")).alias("h")).agg(F.count("*").alias("n_rows"), digest.alias("digest"))
+    there = {r.h: (r.n_rows, r.digest) for r in hours.collect()}
     done = completed_batches(spark, root)
-    pending = [h for h in pending if h.strftime("%Y%m%d%H") not in done]
+    pending = sorted(h for h, state in there.items() if done.get(_batch_id(h)) != state)
     if stop_after is not None:
         pending = pending[:stop_after]
     merged = 0
@@ -53,7 +65,7 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
                            & (F.col("received_at") < ntz_literal(hi)))
         label = F.regexp_replace(F.substring(_hour_start(F.col("received_at")).cast("string"), 1, 13), "[- ]", "")
         merge_batches(chunk.withColumn("batch", label), root)
-        _record(spark, root, [h.strftime("%Y%m%d%H") for h in group])
+        _record(spark, root, {_batch_id(h): there[h] for h in group})
         merged += len(group)
     return merged
 

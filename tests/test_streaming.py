@@ -105,3 +105,13 @@ def test_a_replaced_file_is_streamed_whole(spark, scratch):
         for _ in range(2):
             assert stream_points_upsert(spark, scratch).count() == n
             assert live_series_stream(spark, scratch).agg({"n": "sum"}).first()[0] == n
+
+
+def test_rows_added_to_a_merged_hour_are_merged(spark, scratch):
+    df = _table(spark, scratch, 2)
+    ingest_points_incremental(spark, scratch)
+    late = df.limit(5).withColumn("host", F.lit("late"))
+    late.write.mode("append").parquet(f"{scratch}/metric_points.parquet")
+    assert _same(ingest_points_incremental(spark, scratch), quality.land_points_query(spark, scratch))
+    assert ingest_incremental(read_table(spark, scratch, "metric_points"), f"{scratch}/own") == 1
+    assert ingest_incremental(read_table(spark, scratch, "metric_points"), f"{scratch}/own") == 0
