@@ -46,10 +46,13 @@ THRESHOLD = 0.5
 
 
 def compressor(words: list[str]) -> zstandard.ZstdCompressor:
-    """A compressor whose dictionary is these words, the last the cheapest to refer to."""
+    """A compressor whose dictionary is these words, the last the cheapest to refer to.
+
+    Its search finds every word of the dictionary. Faster ones keep one place per hash and lose words of large dictionaries.
+    """
     content = " ".join(["", *words, ""]).encode() + MARKER
     settings = zstandard.ZstdCompressionParameters.from_level(
-        1, source_size=80, dict_size=len(content), min_match=4, hash_log=12, strategy=zstandard.STRATEGY_FAST,
+        13, source_size=80, dict_size=len(content), min_match=4, strategy=zstandard.STRATEGY_BTOPT,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)

@@ -72,3 +72,12 @@ def test_toxicity(made, docs):
     assert odd.columns.count("toxicity") == 1 and all(0 <= r.toxicity < 0.5 for r in odd.collect())
     kept = toxicity.drop_toxic(docs(ODD, extra=["toxicity"]), labels.limit(0))
     assert "toxicity" in kept.columns and kept.count() in (0, len(ODD))
+
+
+def test_every_typical_word_of_a_full_dictionary_gains():
+    rnd = random.Random(1)
+    words = list(dict.fromkeys("".join(rnd.choices("etaoinshrdlucmfwypvbgk", k=rnd.randrange(5, 11))) for _ in range(5000)))
+    common, typical = words[: toxicity.DICTIONARY_WORDS], words[toxicity.DICTIONARY_WORDS :][: toxicity.DICTIONARY_WORDS]
+    toxic, ordinary = toxicity.compressor([*common, *typical]), toxicity.compressor(common)
+    gains = [toxicity.count_gains(w, toxic, ordinary)[1 - toxicity.LEAST_GAIN :].sum() for w in typical]
+    assert len(typical) == toxicity.DICTIONARY_WORDS and all(gains)
