@@ -18,7 +18,7 @@ from loadlens.sources.tables import read_table
 WORDS = 5
 BINS = 256
 BITS = 4
-#: Bins that an empty one tries in its own order, before the first that has a hash stands in.
+#: Bins that an empty one tries in its own order, before all hashes are drawn from anew.
 TRIES = 24
 
 #: Texts per range of ids in which neighbours are found, and the most such ranges.
@@ -50,10 +50,13 @@ def fingerprint(text: Column) -> Column:
         return F.filter(ordered, lambda h, i: (i == 0) | (F.shiftright(h, shift) != F.shiftright(F.get(ordered, i - 1), shift)))
 
     def filled(bins: Column) -> Column:
-        def from_others(k: Column) -> Column:
+        def from_others(k: Column, own: Column) -> Column:
             tried = F.transform(F.sequence(F.lit(1), F.lit(TRIES)), lambda t: F.get(bins, F.pmod(F.xxhash64(k, t), F.lit(BINS)).cast("int")))
-            return F.coalesce(F.get(F.filter(tried, lambda h: ~is_last(h)), F.lit(0)), F.get(F.filter(bins, lambda h: ~is_last(h)), F.lit(0)))
-        return F.transform(bins, lambda h, k: F.when(is_last(h), from_others(k)).otherwise(h))
+            # In texts with few runs most tries fail. Hashed anew with the bin, a run neither stands in for all bins nor agrees with another by chance in all.
+            anew = F.array_min(F.transform(own, lambda h: F.xxhash64(k, h)))
+            return F.coalesce(F.get(F.filter(tried, lambda h: ~is_last(h)), F.lit(0)), anew)
+        return bind(F.filter(bins, lambda h: ~is_last(h)), lambda own: F.transform(
+            bins, lambda h, k: F.when(is_last(h), from_others(k, own)).otherwise(h)))
 
     ordered = F.sort_array(F.concat(text_hashes(text), F.array(*map(F.lit, last))))
     digits = F.transform(bind(bind(ordered, least), filled), lambda h: F.hex(h.bitwiseAND((1 << BITS) - 1)))

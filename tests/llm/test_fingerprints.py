@@ -40,3 +40,17 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert found[1] == found[2] != found[3] and {len(f) for f in found.values()} == {fingerprints.BINS}
     assert fingerprints.compare_with_next(docs([])).count() == 0
     assert [r.near_next for r in fingerprints.compare_with_next(docs([(None, "a b")])).collect()] == [1.0]
+
+
+def test_short_texts_are_compared_by_all_their_runs(spark):
+    rnd, rows = random.Random(5), []
+    for i in range(300):
+        n = rnd.randrange(5, 21)
+        words = [f"w{i}x{k}" for k in range(n)]
+        kept = rnd.randrange(n + 1)
+        other = words[:kept] + [f"v{i}x{k}" for k in range(n - kept)]
+        a, b = runs(" ".join(words)), runs(" ".join(other))
+        rows.append((" ".join(words), " ".join(other), len(a & b) / len(a | b)))
+    near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    found = spark.createDataFrame(rows, "a string, b string, share double").select(near, "share").collect()
+    assert (sum((x - share) ** 2 for x, share in found) / len(found)) ** 0.5 < 0.05
