@@ -25,7 +25,7 @@ from loadlens.operators.dims import reliable_checkpoint
 from loadlens.sources.tables import read_table
 
 #: Entries of a leaf page, and pages below another.
-PAGE, FAN = 256, 16
+PAGE, FAN = 1024, 16
 #: Routing vectors, and numbers (vectors times components) that one tree, or one block of queries, may have.
 REGIONS, TREE_NUMBERS = 64, 1 << 22
 #: Rounding may lower a bound by less than this share of the squared norms.
@@ -56,7 +56,10 @@ def most_product(square: float, distance: np.ndarray, norms: np.ndarray) -> np.n
 
 
 class Page(NamedTuple):
-    rows: np.ndarray
+    """Entries of a page. Those of a leaf are all rows of a slice, since rows are kept in the order of their pages."""
+
+    rows: slice
+    middles: np.ndarray
     apart: np.ndarray
     radius: np.ndarray
     norms: np.ndarray
@@ -67,30 +70,36 @@ class MetricTree:
     """A tree over the rows of an integer matrix."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, numbers: np.ndarray):
-        self.whole, self.vectors, self.ids, self.numbers = vectors, vectors.astype(np.float64), ids, numbers
+        self.vectors = vectors.astype(np.float64)
         self.norms = np.sqrt((self.vectors**2).sum(axis=1))
-        self.root = self.build(np.arange(len(vectors)), 0)
-
-    def build(self, members: np.ndarray, centre: int) -> Page:
-        def page(rows: np.ndarray, radius: np.ndarray, norms: np.ndarray, below: list[Page]) -> Page:
-            return Page(rows, apart(self.vectors[rows], self.vectors[[centre]])[:, 0], radius, norms, below)
-
+        leaves: list[np.ndarray] = []
+        self.root = self.build(np.arange(len(vectors)), self.vectors[0], leaves)
+        self.centre = self.vectors[0]
+        order = np.concatenate(leaves)
+        self.whole, self.vectors, self.ids, self.numbers = vectors[order], self.vectors[order], ids[order], numbers[order]
+        self.longest = float(self.norms.max())
+
+    def build(self, members: np.ndarray, centre: np.ndarray, leaves: list[np.ndarray]) -> Page:
         if len(members) <= PAGE:
-            return page(members, np.zeros(len(members)), self.norms[members], [])
+            first = sum(map(len, leaves))
+            leaves.append(members)
+            return Page(slice(first, first + len(members)), centre[None, :], apart(self.vectors[members], centre[None, :])[:, 0],
+                        np.zeros(len(members)), self.norms[members], [])
         routes = members[np.linspace(0, len(members) - 1, FAN).astype(int)]
         nearest = apart(self.vectors[members], self.vectors[routes]).argmin(axis=1)
         if np.bincount(nearest).max() > 0.9 * len(members):  # mostly copies, which no routing vector tells apart
             nearest = np.arange(len(members)) * FAN // len(members)
         groups = [members[nearest == k] for k in np.unique(nearest)]
-        routes = routes[np.unique(nearest)]
-        radius = [apart(self.vectors[g], self.vectors[[r]]).max() for g, r in zip(groups, routes, strict=True)]
+        middles = self.vectors[routes[np.unique(nearest)]]
+        radius = [apart(self.vectors[g], m[None, :]).max() for g, m in zip(groups, middles, strict=True)]
         norms = [self.norms[g].max() for g in groups]
-        return page(routes, np.array(radius), np.array(norms), [self.build(g, int(r)) for g, r in zip(groups, routes, strict=True)])
+        return Page(slice(0, 0), middles, apart(middles, centre[None, :])[:, 0], np.array(radius), np.array(norms),
+                    [self.build(g, m, leaves) for g, m in zip(groups, middles, strict=True)])
 
-    def products(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def products(self, query: np.ndarray, length: float, rows: np.ndarray | slice) -> np.ndarray:
         """Exact inner products; those that no long integer holds become the nearest that one does."""
-        if np.sqrt((query.astype(np.float64) ** 2).sum()) * self.norms.max() < 2.0**53:
-            return (self.vectors[rows] @ query.astype(np.float64)).astype(np.int64)
+        if length * self.longest < 2.0**53:
+            return self.vectors[rows] @ query.astype(np.float64)
         exact = self.whole[rows].astype(object) @ query.astype(object)
         return np.array([min(max(x, -(1 << 63)), (1 << 63) - 1) for x in exact], dtype=np.int64)
 
@@ -98,24 +107,31 @@ class MetricTree:
         """Up to ``k`` pairs of negated product and id, best first, of products of at least ``least``; row ``own`` is left out."""
         point = query.astype(np.float64)[None, :]
         square = float((point**2).sum())
-        slack = SLACK * (square + self.norms.max() ** 2)
+        slack = SLACK * (square + self.longest**2)
         best: list[tuple[int, int]] = []
-        pages = [(-np.inf, 0, float(apart(point, self.vectors[[0]])[0, 0]), self.root)]
+        pages = [(-np.inf, 0, float(apart(point, self.centre[None, :])[0, 0]), self.root)]
         pushed = 0
         while pages and -pages[0][0] >= least - slack:
             _, _, far, page = heapq.heappop(pages)
-            reach = most_product(square, np.abs(far - page.apart) - page.radius, page.norms)
-            near = np.flatnonzero(reach >= least - slack)
-            rows = page.rows[near]
+            near = most_product(square, np.abs(far - page.apart) - page.radius, page.norms) >= least - slack
             if not page.below:
-                scores = self.products(query, rows)
-                good = (scores >= least) & (self.numbers[rows] != own)
-                best = sorted([*best, *zip((-scores[good].astype(object)).tolist(), self.ids[rows[good]].tolist())])[:k]
+                # Copying the rows in reach only pays if they are few.
+                few = np.count_nonzero(near) < len(near) / 4
+                rows = np.flatnonzero(near) + page.rows.start if few else page.rows
+                scores = self.products(query, square**0.5, rows)
+                at = np.flatnonzero(scores >= least)
+                if len(at) > 2 * k + 2:  # more than can count, but for ties with the last
+                    at = at[scores[at] >= np.partition(scores[at], -k - 1)[-k - 1]]
+                rows = rows[at] if few else at + page.rows.start
+                good = self.numbers[rows] != own
+                found = zip((-int(x) for x in scores[at[good]]), self.ids[rows[good]].tolist(), strict=True)
+                best = sorted([*best, *found])[:k]
                 least = max(least, -best[-1][0]) if len(best) == k else least
                 continue
-            distances = apart(point, self.vectors[rows])[0]
-            reach = most_product(square, distances - page.radius[near], page.norms[near])
-            for i, bound, distance in zip(near.tolist(), reach.tolist(), distances.tolist(), strict=True):
+            entries = np.flatnonzero(near)
+            distances = apart(point, page.middles[entries])[0]
+            reach = most_product(square, distances - page.radius[entries], page.norms[entries])
+            for i, bound, distance in zip(entries.tolist(), reach.tolist(), distances.tolist(), strict=True):
                 pushed += 1
                 heapq.heappush(pages, (-bound, pushed, distance, page.below[i]))
         return best

@@ -58,13 +58,15 @@ def test_small_and_empty_tables(spark):
 
 
 def test_a_tree_reads_few_pages_of_clustered_vectors(monkeypatch):
+    monkeypatch.setattr(metric_tree, "PAGE", 256)
     rnd = np.random.default_rng(1)
     middles = rnd.normal(0, 1000, (40, 16))
     vectors = np.rint(middles[rnd.integers(0, 40, 20_000)] + rnd.normal(0, 10, (20_000, 16))).astype(np.int64)
     tree = metric_tree.MetricTree(vectors, np.arange(20_000), np.arange(20_000))
     compared = []
     products = metric_tree.MetricTree.products
-    monkeypatch.setattr(metric_tree.MetricTree, "products", lambda self, q, rows: compared.append(len(rows)) or products(self, q, rows))
+    monkeypatch.setattr(metric_tree.MetricTree, "products",
+                        lambda self, q, length, rows: compared.append(len(self.ids[rows])) or products(self, q, length, rows))
     for row in range(0, 20_000, 1000):
         found = tree.search(vectors[row], row, 5, -np.inf)
         scores = vectors @ vectors[row]
