@@ -8,9 +8,8 @@ since one host or one series can hold a large share of all points:
 * mode counts each (group, value) first, then keeps the most frequent;
 * integral reduces points to per-instant bounds, integrates within hour
   chunks and stitches the chunks;
-* median sorts all values globally (a range shuffle splits a hot group over
-  many tasks), locates the middle ranks from per-partition counts, and reads
-  those rows back by position.
+* median brackets the middle of each group by a quantile sketch, counts what
+  lies outside the bracket and sorts only the values inside.
 
 All aggregates ignore NULL values; callers drop them first.
 """
@@ -25,6 +24,9 @@ from loadlens.config import SUPPORTED_AGGREGATES
 from loadlens.functions import epoch_micros, seconds_between
 from loadlens.operators.dims import reliable_checkpoint
 
+#: Ranks of the sketch that brackets a median are off by at most one in so many.
+BRACKET_ACCURACY = 1_000
+
 ALGEBRAIC = ("mean", "sum", "max", "min", "count", "spread", "stddev", "first", "last")
 HOLISTIC = ("median", "mode", "integral")
 
@@ -80,28 +82,26 @@ def _integral(df: DataFrame, keys: list[str], value: str, ts: str) -> DataFrame:
 
 
 def _median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    # Equal values are counted first, so the commonest value of a group is one
-    # row. The counts are range-partitioned, and each range's total gives the
-    # ranks its values start from.
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Pin the ranges: they are read twice below.
-    counted = reliable_checkpoint(counted.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
-    every = Window.partitionBy(*keys)
-    totals = counted.groupBy(*keys, "_range").agg(F.sum("_c").alias("_total")).select(
-        *keys, "_range", F.sum("_total").over(every).alias("_n"),
-        F.coalesce(F.sum("_total").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    c, t = counted.alias("_l"), totals.alias("_r")
-    same = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in [*keys, "_range"]])
-    ranked = c.join(t, same).select("_l.*", "_n", "_before")
-    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy(value))
-    ranked = ranked.withColumn("_upto", upto)
+    # A sketch of bounded size names two values of each group that its middle surely lies between. All
+    # values outside are only counted, so what is sorted is a small share even of a very large group.
+    rows = df.select(*keys, value)
+    near = 4 / BRACKET_ACCURACY
+    bounds = F.percentile_approx(value, [0.5 - near, 0.5 + near], BRACKET_ACCURACY)
+    brackets = rows.groupBy(*keys).agg(bounds.alias("_bounds"), F.count(F.lit(1)).alias("_n"))
+    r, b = rows.alias("_r"), brackets.alias("_b")
+    same = reduce(lambda x, y: x & y, [F.col(f"_r.{k}").eqNullSafe(F.col(f"_b.{k}")) for k in keys])
+    v = F.col(f"_r.{value}")
+    side = F.when(v < F.col("_bounds")[0], -1).when(v > F.col("_bounds")[1], 1).otherwise(0)
+    sided = r.join(b, same).select(*[F.col(f"_r.{k}") for k in keys], "_n", side.alias("_side"), F.when(side == 0, v).alias("_v"))
+    counted = sided.groupBy(*keys, "_n", "_side", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = counted.withColumn("_upto", F.sum("_c").over(Window.partitionBy(*keys).orderBy("_side", "_v")))
 
     def holds(rank):
         return ((rank <= F.col("_upto")) & (rank > F.col("_upto") - F.col("_c"))).cast("int")
 
     times = holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)
     middle = ranked.withColumn("_times", times).filter("_times > 0")
-    return middle.groupBy(*keys).agg((F.sum(F.col(value) * F.col("_times")) / 2).alias("value"))
+    return middle.groupBy(*keys).agg((F.sum(F.col("_v") * F.col("_times")) / 2).alias("value"))
 
 
 def aggregate(df: DataFrame, keys: list[str], agg: str, value: str = "value", ts: str = "ts") -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.operators.derive import Step, derive_long, derive_wide, plan_steps
 from loadlens.operators.dims import reliable_checkpoint
-from loadlens.plans.discovery import discover_metrics_of
+from loadlens.plans.discovery import discover_in
 from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
-from loadlens.plans.report import host_report_of, label_order, load_targets_raw
-from loadlens.plans.runs import _run_inputs, compare_runs_of, label_repeats_of, run_reports_of, run_tags_of
+from loadlens.plans.report import host_report_of, label_order
+from loadlens.plans.runs import run_inputs, compare_runs_of, label_repeats_of, run_reports_of, run_tags_of
 from loadlens.plans.saved import passed_over, step_sets
 from loadlens.sources.control import load_transforms
 from loadlens.sources.tables import read_table
@@ -70,8 +70,8 @@ def write_derived_csv(wide: DataFrame, keys: list[str], labels: list[str], steps
 
 def derive_report(spark: SparkSession, base: str) -> DataFrame:
     """Transformation sets of ``base`` applied to its host report."""
-    inputs = Inputs.load(spark, base)
-    resolved = discover_metrics_of(inputs.points, load_targets_raw(inputs), inputs.selection_lines)
+    inputs = Inputs.load(spark, base, stored=True)
+    resolved = discover_in(inputs)
     report = host_report_of(inputs, resolved)
     labels = label_order(resolved)
     keys = TARGET_KEY + WINDOW_KEY
@@ -82,7 +82,7 @@ def derive_report(spark: SparkSession, base: str) -> DataFrame:
 
 def derive_runs(spark: SparkSession, base: str) -> DataFrame:
     """Transformation sets of ``base`` applied to the merged parameter-sweep table."""
-    inputs, runs, resolved = _run_inputs(spark, base)
+    inputs, runs, resolved = run_inputs(spark, base)
     reports = run_reports_of(inputs, runs, resolved)
     tags = run_tags_of(label_repeats_of(read_table(spark, base, "workload_runs")))
     merged = compare_runs_of(reports, tags)
@@ -95,8 +95,8 @@ def derive_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def derive_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Steps of ``base`` that its reports have no columns for, with the missing names."""
-    inputs = Inputs.load(spark, base)
-    resolved = discover_metrics_of(inputs.points, load_targets_raw(inputs), inputs.selection_lines)
+    inputs = Inputs.load(spark, base, stored=True)
+    resolved = discover_in(inputs)
     offered = resolved.agg(F.collect_set("label").alias("labels"))
     sets = step_sets(load_transforms(read_table(spark, base, "transform_lines"))).crossJoin(offered)
     return sets.select("transform_dir", F.explode(passed_over(F.col("labels"), F.col("steps"))).alias("s")).select("transform_dir", "s.*")

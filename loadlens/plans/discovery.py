@@ -15,6 +15,8 @@ from loadlens.config import LABEL_PREFIX, LOOKBACK_SECONDS
 from loadlens.functions import column_label, ntz_literal
 from loadlens.operators.dims import reliable_checkpoint
 from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_sources
+from loadlens.plans.inputs import Inputs
+from loadlens.plans.partials import live_in_store
 from loadlens.sources.control import load_selections, load_targets, pattern_regex
 from loadlens.sources.points import land_points
 from loadlens.sources.tables import read_table
@@ -88,6 +90,14 @@ def discover_metrics_of(points: DataFrame, targets: DataFrame, selection_lines:
     return reliable_checkpoint(discover_metrics_from(selections, live))
 
 
+def discover_in(inputs: Inputs) -> DataFrame:
+    """Resolved selections of report inputs, by what reports at the end of their points."""
+    targets = inputs.targets.withColumnRenamed("conf_line", "line_no")
+    if inputs.store is None:
+        return discover_metrics_of(inputs.points, targets, inputs.selection_lines)
+    return reliable_checkpoint(discover_metrics_from(inputs.selections, live_in_store(inputs.store, targets)))
+
+
 def write_resolved_lists(resolved: DataFrame, path: str) -> None:
     """Write each resolved list as text, one name per line, under ``path``.
 

@@ -12,6 +12,7 @@ from loadlens.operators.hosts import host_catalogue, match_hosts
 from loadlens.operators.intervals import attach_windows, in_any_window
 from loadlens.sources.control import load_selections, load_targets, load_windows
 from loadlens.sources.points import land_points
+from loadlens.sources.store import PointStore, current_points
 from loadlens.sources.tables import read_table
 
 TARGET_KEY = ["conf_file", "conf_line"]
@@ -20,7 +21,7 @@ WINDOW_KEY = ["range_file", "range_line"]
 
 @dataclass
 class Inputs:
-    """The tables one report reads, already parsed."""
+    """The tables one report reads, already parsed. With a ``store``, reports take their points from there."""
 
     points: DataFrame
     targets: DataFrame
@@ -28,19 +29,24 @@ class Inputs:
     selections: DataFrame
     selection_lines: DataFrame
     target_lines: DataFrame
+    store: PointStore | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, base: str, zone: str = DEFAULT_ZONE,
-             trim_seconds: int = TRIM_SECONDS) -> "Inputs":
+             trim_seconds: int = TRIM_SECONDS, stored: bool = False) -> "Inputs":
+        """Read the tables of ``base``; ``stored`` brings its point store up to date and uses it."""
+        # Reports read the parsed lines several times. Kept, they are parsed and planned once.
+        kept = reliable_checkpoint if stored else lambda df: df
         target_lines = read_table(spark, base, "target_lines")
         selection_lines = read_table(spark, base, "selection_lines")
         return cls(
             points=read_table(spark, base, "metric_points"),
-            targets=prepared_targets(load_targets(target_lines)),
-            windows=prepared_windows(load_windows(read_table(spark, base, "window_lines"), zone, trim_seconds)),
+            targets=kept(prepared_targets(load_targets(target_lines))),
+            windows=kept(prepared_windows(load_windows(read_table(spark, base, "window_lines"), zone, trim_seconds))),
             selections=load_selections(selection_lines),
             selection_lines=selection_lines,
             target_lines=target_lines,
+            store=current_points(spark, base) if stored else None,
         )
 
 

@@ -1,5 +1,7 @@
 """Access to the Parquet tables of a data folder."""
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -9,14 +11,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def single_file_version(spark: SparkSession, base: str, name: str) -> str:
-    """Length and time of change of ``<base>/<name>.parquet`` if it is one file; empty if it is a folder."""
-    # Without the column ``content`` only the listing is read. The pattern matches just the table.
-    files = spark.read.format("binaryFile").load(f"{base.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet")
-    own = files.where(F.col("path").endswith(f"/{name}.parquet")).select("length", F.unix_micros("modificationTime")).first()
-    return "" if own is None else f"#{own[0]}-{own[1]}"
-
-
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet. Other errors are raised."""
     try:
@@ -25,3 +19,9 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A short name for what small tables hold, whatever the order of their rows."""
+    parts = [t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha256(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()[:16]

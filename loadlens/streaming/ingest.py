@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.functions import ntz_literal
 from loadlens.sources.points import POINT_COLUMNS
+from loadlens.sources.store import InputState, PointStore
 from loadlens.sources.tables import read_if_written, read_table
-from loadlens.streaming.store import merge_batches, read_landed, work_folder
+from loadlens.streaming.upsert import read_landed
 
 PROGRESS = "batch string, merged_at timestamp_ntz, n_rows bigint, digest string"
 
@@ -43,10 +44,9 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
     """Merge ``raw`` into the landed table under ``root`` in one-hour batches of
     ``received_at``, oldest first, skipping batches already recorded with the same rows.
 
-    An hour that got more or other rows since is merged again, which replaces its
-    arrivals. A batch is recorded only after its merge finished. ``hours_per_job``
-    consecutive batches share one Spark job (their arrivals are still logged
-    and recorded per hour). ``stop_after`` ends the run after that many
+    An hour that got more rows since is merged again. A batch is recorded only after its merge
+    finished. ``hours_per_job`` consecutive batches share one merge and are still recorded per hour.
+    ``stop_after`` ends the run after that many
     batches, as an interrupted run would. Returns the number merged.
     """
     spark = raw.sparkSession
@@ -63,16 +63,18 @@ def ingest_incremental(raw: DataFrame, root: str, hours_per_job: int = 24,
         lo, hi = group[0], group[-1] + dt.timedelta(hours=1)
         chunk = raw.filter((F.col("received_at") >= ntz_literal(lo))
                            & (F.col("received_at") < ntz_literal(hi)))
-        label = F.regexp_replace(F.substring(_hour_start(F.col("received_at")).cast("string"), 1, 13), "[- ]", "")
-        merge_batches(chunk.withColumn("batch", label), root)
+        PointStore(spark, root).merge(chunk)
         _record(spark, root, {_batch_id(h): there[h] for h in group})
         merged += len(group)
     return merged
 
 
 def ingest_points_incremental(spark: SparkSession, base: str) -> DataFrame:
-    """Points of ``base`` merged hour by hour into the landed table kept for it; returns that table."""
-    root = work_folder(spark, "ingest", base)
-    ingest_incremental(read_table(spark, base, "metric_points"), root)
-    return read_landed(spark, root)
+    """Points of ``base`` merged hour by hour into the landed table kept for it; returns that table.
 
+    It is built anew once a file of the point table was replaced or removed.
+    """
+    inputs = InputState(spark, "ingest", base)
+    inputs.record()
+    ingest_incremental(read_table(spark, base, "metric_points"), inputs.folder)
+    return read_landed(spark, inputs.folder)

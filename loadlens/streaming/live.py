@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.config import BUCKET_SECONDS
 from loadlens.functions import floor_to_seconds
-from loadlens.plans.discovery import discover_metrics_of
-from loadlens.plans.inputs import Inputs, WINDOW_KEY
-from loadlens.plans.report import REPORT_COLUMNS, host_report_of, load_targets_raw
-from loadlens.sources.tables import read_if_written, read_table
-from loadlens.streaming.store import merge_batch, read_landed, stream_folder
-from loadlens.streaming.upsert import point_stream
+from loadlens.operators.dims import reliable_checkpoint
+from loadlens.operators.intervals import hour_bin, valid_windows
+from loadlens.plans.discovery import discover_in
+from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
+from loadlens.plans.report import REPORT_COLUMNS, complete_report, host_report_of
+from loadlens.sources.store import SERIES, PointStore
+from loadlens.sources.tables import content_digest, read_if_written
+from loadlens.streaming.upsert import point_stream, stream_folder
 
-SERIES = ["endpoint", "database", "measurement", "host"]
 
 
 def series_partials(batch: DataFrame, bucket_seconds: int, lateness_minutes: int) -> DataFrame:
@@ -47,7 +50,9 @@ def start_live_series(points: DataFrame, root: str, bucket_seconds: int = BUCKET
 
 def live_series_of(spark: SparkSession, root: str) -> DataFrame:
     """Current count and mean of every series bucket from the partials under ``root``."""
-    parts = spark.read.parquet(f"{root}/partials")
+    parts = read_if_written(spark, f"{root}/partials")
+    if parts is None:
+        parts = spark.createDataFrame([], f"{', '.join(f'{c} string' for c in SERIES)}, bucket_utc timestamp_ntz, n bigint, total double")
     out = parts.groupBy(*SERIES, "bucket_utc").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     return out.select(*SERIES, "bucket_utc", F.col("n").cast("bigint").alias("n"),
                       (F.col("total") / F.col("n")).alias("mean"))
@@ -60,31 +65,28 @@ def live_series_stream(spark: SparkSession, base: str) -> DataFrame:
     return live_series_of(spark, root)
 
 
-def refresh_cells(spark: SparkSession, root: str, inputs: Inputs, selections: DataFrame, days: list) -> None:
-    """Recompute the report cells of the windows that overlap ``days``."""
-    if not days:
-        return
-    lo = min(days)
-    hi = max(days)
-    touched = inputs.windows.filter(
-        (F.to_date("end_utc") >= F.lit(lo)) & (F.to_date("start_utc") <= F.lit(hi)))
-    if touched.limit(1).count() == 0:
-        return
-    landed = read_landed(spark, root)
-    current = Inputs(points=landed, targets=inputs.targets, windows=touched, selections=inputs.selections,
-                     selection_lines=inputs.selection_lines, target_lines=inputs.target_lines)
-    cells = host_report_of(current, selections)
+def refresh_cells(store: PointStore, root: str, inputs: Inputs, selections: DataFrame, hours: set[int] | None = None) -> None:
+    """Compute the cells of the windows that touch ``hours`` anew, or of all windows, and keep them under ``root``."""
+    windows = inputs.windows
+    if hours is not None:
+        own = F.sequence(hour_bin(F.col("start_utc")), hour_bin(F.col("end_utc")))
+        known = store.spark.createDataFrame([(sorted(hours),)], "_hours array<bigint>")
+        windows = reliable_checkpoint(valid_windows(windows).crossJoin(known).where(F.arrays_overlap(own, "_hours")).drop("_hours"))
+        if windows.isEmpty():
+            return
+    cells = host_report_of(replace(inputs, windows=windows, store=store), selections)
     (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*WINDOW_KEY).parquet(f"{root}/cells"))
 
 
-def start_live_cells(points: DataFrame, root: str, inputs: Inputs, selections: DataFrame,
+def start_live_cells(points: DataFrame, root: str, cells_root: str, inputs: Inputs, selections: DataFrame,
                      trigger_once: bool = True):
-    """Upsert every micro-batch into the landed table and refresh the cells of the
+    """Upsert every micro-batch into the point store under ``root`` and refresh the cells of the
     windows its points fall in."""
     def write(df, epoch):
-        days = merge_batch(df, root, f"s{epoch}")
-        refresh_cells(df.sparkSession, root, inputs, selections, days)
+        store = PointStore(df.sparkSession, root)
+        if hours := store.merge(df):
+            refresh_cells(store, cells_root, inputs, selections, hours)
 
     writer = points.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/stream-checkpoint")
     if trigger_once:
@@ -93,22 +95,26 @@ def start_live_cells(points: DataFrame, root: str, inputs: Inputs, selections: D
 
 
 def live_cells_of(spark: SparkSession, root: str, inputs: Inputs, selections: DataFrame) -> DataFrame:
-    """The report as kept under ``root``; windows no batch touched show NULL cells."""
-    grid = host_report_of(Inputs(points=inputs.points.limit(0), targets=inputs.targets, windows=inputs.windows,
-                                 selections=inputs.selections, selection_lines=inputs.selection_lines,
-                                 target_lines=inputs.target_lines), selections)
+    """The report as kept under ``root``; windows that no batch touched have no values."""
+    win = inputs.windows.select(*WINDOW_KEY, F.col("report_start").alias("start_time"), F.col("report_end").alias("end_time"))
+    base = inputs.targets.select(*TARGET_KEY, F.col("alias").alias("host_alias"))
     cells = read_if_written(spark, f"{root}/cells")
-    if cells is None:
-        return grid
-    cells = cells.select(*REPORT_COLUMNS)
-    kept = grid.join(cells.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_anti")
-    return cells.unionByName(kept)
+    values = None if cells is None else cells.select(*TARGET_KEY, *WINDOW_KEY, "label", "value")
+    return complete_report(base, win, selections, values, WINDOW_KEY).select(*REPORT_COLUMNS)
 
 
 def live_cells_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the points of ``base`` while keeping the host report current; returns it."""
-    inputs = Inputs.load(spark, base)
-    selections = discover_metrics_of(inputs.points, load_targets_raw(inputs), read_table(spark, base, "selection_lines"))
+    """Stream the points of ``base`` while keeping the host report current; returns it.
+
+    Cells belong to the inventory, windows and resolved lists that they were computed for. When one of
+    these has changed, all cells are computed anew from the stored points before the stream goes on.
+    """
+    inputs = Inputs.load(spark, base, stored=True)
+    selections = discover_in(inputs)
     root = stream_folder(spark, "live-cells", base)
-    start_live_cells(point_stream(spark, base), root, inputs, selections).awaitTermination()
-    return live_cells_of(spark, root, inputs, selections)
+    cells_root = f"{root}/{content_digest(inputs.targets, inputs.windows, selections)}"
+    store = PointStore(spark, root)
+    if store.merges() and read_if_written(spark, f"{cells_root}/cells") is None:
+        refresh_cells(store, cells_root, inputs, selections)
+    start_live_cells(point_stream(spark, base), root, cells_root, inputs, selections).awaitTermination()
+    return live_cells_of(spark, cells_root, inputs, selections)

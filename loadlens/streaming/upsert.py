@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loadlens.sources.points import POINT_COLUMNS
+from loadlens.sources.store import POINT_SCHEMA, InputState, PointStore
 from loadlens.sources.tables import read_table
-from loadlens.streaming.store import merge_batch, read_landed, stream_folder
-
-POINT_SCHEMA = ("endpoint string, database string, measurement string, host string, "
-                "ts timestamp_ntz, value double, received_at timestamp_ntz")
 
 
 def point_stream(spark: SparkSession, base: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -24,23 +21,38 @@ def point_stream(spark: SparkSession, base: str, files_per_trigger: int | None =
     return reader.parquet(f"{base.rstrip('/')}/metric_point[s].parquet").select(*POINT_COLUMNS)
 
 
+def stream_folder(spark: SparkSession, name: str, base: str) -> str:
+    """The folder of a job that streams the points of ``base``.
+
+    A stream knows files by their path and never reads one twice. It starts anew in another folder
+    once a file that it read was replaced or removed.
+    """
+    inputs = InputState(spark, name, base)
+    inputs.record()
+    return inputs.folder
+
+
 def start_upsert(points: DataFrame, root: str, trigger_once: bool = True):
     """Upsert every micro-batch of ``points`` into the landed table under ``root``.
 
-    The stream's checkpoint and the idempotent merge together make a restart
-    replay only unfinished batches, with the same result.
+    A batch rewrites only the hours that its points fall in. The stream's checkpoint and the idempotent
+    merge together make a restart replay only unfinished batches, with the same result.
     """
     writer = (points.writeStream
-              .foreachBatch(lambda df, epoch: merge_batch(df, root, f"s{epoch}"))
+              .foreachBatch(lambda df, epoch: PointStore(df.sparkSession, root).merge(df) and None)
               .option("checkpointLocation", f"{root}/stream-checkpoint"))
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed table in the column order of the point contract."""
+    return PointStore(spark, root).landed().select(*POINT_COLUMNS, F.to_date("ts").alias("day"))
+
+
 def stream_points_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the points of ``base`` into the landed table kept for it; returns that table."""
     root = stream_folder(spark, "upsert", base)
-    query = start_upsert(point_stream(spark, base), root)
-    query.awaitTermination()
+    start_upsert(point_stream(spark, base), root).awaitTermination()
     return read_landed(spark, root)

@@ -67,7 +67,7 @@ def test_first_cell_under_every_aggregate(inputs, agg, want):
 
 def test_series_buckets_ticks_and_keys(inputs):
     sel = literal_selections(inputs.selections).filter(F.col("agg") == "mean")
-    series = series_of(inputs.points, inputs.targets, inputs.windows, sel, ["range_file", "range_line"])
+    series = series_of(inputs, inputs.windows, sel, ["range_file", "range_line"])
     front = series.filter((F.col("host") == "web1") & (F.col("range_line") == 1))
     got = sorted((r.measurement, str(r.bucket_local), r.value) for r in front.collect())
     assert got == [("netdata.cpu.user", "2023-07-31 09:31:00", 2.0),
@@ -80,7 +80,7 @@ def test_series_buckets_ticks_and_keys(inputs):
     ticks = sorted((r.measurement, str(r.tick_local)) for r in series_ticks_of(cat).collect())
     assert ticks == [("netdata.cpu.user", "2023-07-31 09:31:00"), ("netdata.cpu.user", "2023-07-31 09:32:00"),
                      ("netdata.cpu.user_nice", "2023-07-31 09:31:10")]
-    exact = series_of(inputs.points, inputs.targets, inputs.windows, sel, ["range_file", "range_line"], exact=True)
+    exact = series_of(inputs, inputs.windows, sel, ["range_file", "range_line"], exact=True)
     assert {r.measurement for r in exact.collect()} == {"netdata.cpu.user"}
 
 
@@ -129,12 +129,12 @@ def test_wide_csv_header_and_order(spark, inputs, scratch):
 
 def test_day_buckets_and_bucket_sums_add_up(inputs):
     mean_sel = literal_selections(inputs.selections).filter(F.col("agg") == "mean")
-    day = series_of(inputs.points, inputs.targets, inputs.windows, mean_sel, ["range_file", "range_line"],
+    day = series_of(inputs, inputs.windows, mean_sel, ["range_file", "range_line"],
                     exact=True, bucket_seconds=86_400)
     got = [(r.host, r.range_line, str(r.bucket_utc), r.value) for r in day.collect()]
     assert got == [("web1", 1, "2023-07-31 00:00:00", 4.0)]
     sum_sel = literal_selections(inputs.selections).filter(F.col("agg") == "sum")
-    buckets = series_of(inputs.points, inputs.targets, inputs.windows, sum_sel, ["range_file", "range_line"], exact=True)
+    buckets = series_of(inputs, inputs.windows, sum_sel, ["range_file", "range_line"], exact=True)
     total = sum(r.value for r in buckets.filter((F.col("host") == "db1") & (F.col("range_line") == 1)).collect())
     cells = host_report_of(inputs, literal_selections(inputs.selections)).collect()
     window_sum = [r.value for r in cells if r.host_alias == "db1" and r.range_line == 1 and r.agg == "sum"][0]

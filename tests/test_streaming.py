@@ -12,8 +12,8 @@ from loadlens.plans import quality
 from loadlens.sources.tables import read_table
 from loadlens.streaming.ingest import ingest_incremental, ingest_points_incremental
 from loadlens.streaming.live import live_series_stream
-from loadlens.streaming.store import merge_batch, read_landed
-from loadlens.streaming.upsert import point_stream, start_upsert, stream_points_upsert
+from loadlens.sources.store import PointStore
+from loadlens.streaming.upsert import point_stream, read_landed, start_upsert, stream_points_upsert
 
 
 @pytest.fixture()
@@ -72,7 +72,7 @@ def test_stream_stopped_part_way_resumes(spark, scratch):
         if epoch == 2:
             raise RuntimeError("stopped on purpose")
         seen.append(epoch)
-        merge_batch(batch, root, f"s{epoch}")
+        PointStore(batch.sparkSession, root).merge(batch)
 
     stream = point_stream(spark, scratch, files_per_trigger=1)
     stopped = (stream.writeStream.foreachBatch(fail_after_two).trigger(availableNow=True)
