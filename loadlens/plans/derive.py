@@ -3,94 +3,60 @@ the merged parameter-sweep table."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadlens.operators.derive import Step, derive_long, derive_wide, plan_steps
+from loadlens.operators.derive import derive, passed_over, step_sets
 from loadlens.operators.dims import reliable_checkpoint
 from loadlens.plans.discovery import discover_in
 from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
-from loadlens.plans.report import host_report_of, label_order
-from loadlens.plans.runs import run_inputs, compare_runs_of, label_repeats_of, run_reports_of, run_tags_of
-from loadlens.plans.saved import passed_over, step_sets
+from loadlens.plans.report import LEAD, REPORT_FILE, host_report_of, label_order
+from loadlens.plans.runs import compare_runs_of, label_repeats_of, run_inputs, run_reports_of, run_tags_of
 from loadlens.sources.control import load_transforms
+from loadlens.sources.publish import output_folder, publish_file
 from loadlens.sources.tables import read_table
 
 
-def steps_by_set(transforms: DataFrame) -> dict[str, list[Step]]:
-    """Parsed steps grouped by transformation folder, in step order."""
-    rows = transforms.collect()
-    out: dict[str, list[Step]] = {}
-    for r in rows:
-        out.setdefault(r.transform_dir, []).append(
-            Step(r.file_name, r.step, r.op, r.output_column, tuple(r.inputs)))
-    return {k: sorted(v, key=lambda s: s.step) for k, v in sorted(out.items())}
-
+def remaining_columns(labels: list[str], steps: list) -> list[str]:
+    """Report columns after all steps: kept ones in their order, then made ones in the order of the steps."""
+    order, read = list(labels), set()
+    for step in steps:
+        if all(c in order for c in step.inputs):
+            order += [step.output_column] if step.output_column not in order else []
+            read.update(step.inputs)
+    return [c for c in order if c not in read]
 
-def wide_by_label(long: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
-    """One row per ``keys`` with a double column per label (named as the label)."""
-    pivoted = long.groupBy(*keys).pivot("label", labels).agg(F.first("value"))
-    return pivoted.select(*keys, *[F.col(f"`{lab}`").cast("double").alias(lab) for lab in labels])
 
+def write_derived_csvs(derived: DataFrame, reports: DataFrame, keys: list[str], lead: dict[str, str], labels: list[str],
+                       transforms: DataFrame, report_path: str) -> None:
+    """Write each set's derived report beside the report, as ``<report>-<set>.csv``, rows in the report's order.
 
-def derive_sets(wide: DataFrame, keys: list[str], labels: list[str], sets: dict[str, list[Step]]) -> DataFrame:
-    """Every transformation set applied to its own copy, as long rows tagged by set.
-
-    The wide table is materialized once so that each set reads it instead of
-    recomputing the report.
+    Sets are written one by one, since each has its own columns.
     """
-    if len(sets) > 1:
-        wide = reliable_checkpoint(wide)
-    parts = [derive_long(wide, keys, labels, steps).select(F.lit(name).alias("transform_dir"), *keys, "column", "value")
-             for name, steps in sets.items()]
-    if not parts:
-        return wide.limit(0).select(F.lit(None).cast("string").alias("transform_dir"), *keys,
-                                    F.lit(None).cast("string").alias("column"), F.lit(None).cast("double").alias("value"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def skipped_steps(spark: SparkSession, labels: list[str], sets: dict[str, list[Step]]) -> DataFrame:
-    """Steps skipped because a column they name is absent at that point."""
-    rows = []
-    for name, steps in sets.items():
-        _, _, skipped = plan_steps(labels, steps)
-        for s, missing in skipped:
-            rows.append((name, s.file_name, s.step, s.output_column, "missing columns: " + ", ".join(missing)))
-    return spark.createDataFrame(rows, "transform_dir string, file_name string, step int, output_column string, reason string")
-
-
-def write_derived_csv(wide: DataFrame, keys: list[str], labels: list[str], steps: list[Step], path: str,
-                      lead: list[str]) -> None:
-    """Write one set's derived wide report as CSV in the report's row order."""
-    out = derive_wide(wide, keys + lead, labels, steps).orderBy(*keys).drop(*keys)
-    out.write.mode("overwrite").option("header", True).option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    names = reports.select(*keys, *lead).distinct()
+    for r in step_sets(transforms).collect():
+        columns = remaining_columns(labels, r.steps)
+        own = derived.where(F.col("transform_dir") == r.transform_dir).groupBy(*keys).pivot("column", columns).agg(F.first("value"))
+        path = f"{report_path.removesuffix('.csv')}-{r.transform_dir.strip('/').replace('/', '_')}.csv"
+        publish_file(own.join(names, keys), path, keys, lead | {c: c for c in columns})
 
 
 def derive_report(spark: SparkSession, base: str) -> DataFrame:
-    """Transformation sets of ``base`` applied to its host report."""
+    """Transformation sets of ``base`` applied to its host report, also written beside REPORT_FILE."""
     inputs = Inputs.load(spark, base, stored=True)
     resolved = discover_in(inputs)
-    report = host_report_of(inputs, resolved)
-    labels = label_order(resolved)
-    keys = TARGET_KEY + WINDOW_KEY
-    wide = wide_by_label(report, keys, labels)
-    sets = steps_by_set(load_transforms(read_table(spark, base, "transform_lines")))
-    return derive_sets(wide, keys, labels, sets)
+    reports = reliable_checkpoint(host_report_of(inputs, resolved))
+    transforms, keys = load_transforms(read_table(spark, base, "transform_lines")), TARGET_KEY + WINDOW_KEY
+    derived = reliable_checkpoint(derive(reports, keys, transforms))
+    write_derived_csvs(derived, reports, keys, LEAD, label_order(resolved), transforms, f"{output_folder(spark, base)}/{REPORT_FILE}")
+    return derived
 
 
 def derive_runs(spark: SparkSession, base: str) -> DataFrame:
     """Transformation sets of ``base`` applied to the merged parameter-sweep table."""
     inputs, runs, resolved = run_inputs(spark, base)
-    reports = run_reports_of(inputs, runs, resolved)
     tags = run_tags_of(label_repeats_of(read_table(spark, base, "workload_runs")))
-    merged = compare_runs_of(reports, tags)
-    labels = label_order(resolved)
-    keys = ["run_id"] + TARGET_KEY
-    wide = wide_by_label(merged, keys, labels)
-    sets = steps_by_set(load_transforms(read_table(spark, base, "transform_lines")))
-    return derive_sets(wide, keys, labels, sets)
+    merged = compare_runs_of(run_reports_of(inputs, runs, resolved), tags)
+    return derive(merged, ["run_id"] + TARGET_KEY, load_transforms(read_table(spark, base, "transform_lines")))
 
 
 def derive_quarantine(spark: SparkSession, base: str) -> DataFrame:

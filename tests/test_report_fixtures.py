@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from helpers import lines, points, ts
 from loadlens.operators.aggregates import aggregate
-from loadlens.operators.derive import Step
-from loadlens.plans.derive import derive_sets, wide_by_label
+from loadlens.operators.derive import derive
 from loadlens.plans.discovery import discover_metrics_from, live_measurements
 from loadlens.plans.inputs import Inputs, matched_points, prepared_targets, prepared_windows
-from loadlens.plans.report import host_report_of, literal_selections, write_wide_csv
+from loadlens.plans.report import host_report_of, literal_selections, to_wide, write_wide_csv
 from loadlens.plans.series import series_catalogue_of, series_of, series_ticks_of
 from loadlens.sources.control import load_selections, load_targets, load_windows
 
@@ -94,24 +93,29 @@ def test_discovery_expands_live_patterns(spark, inputs):
     assert got == [(1, "netdata.cpu.user", "literal"), (2, "netdata.cpu.system", "discovered")]
 
 
+def derived(spark, rows, steps):
+    """rows: (k, label, value); steps: (op, output column, input columns)."""
+    reports = spark.createDataFrame(rows, "k int, label string, value double")
+    sets = [("set", f"t{i:02}.txt", i, *step) for i, step in enumerate(steps, 1)]
+    transforms = spark.createDataFrame(sets, "transform_dir string, file_name string, step int, op string, output_column string, inputs array<string>")
+    return {(r.k, r.column): r.value for r in derive(reports, ["k"], transforms).collect()}
+
+
 def test_derive_sum_avg_and_drop(spark):
-    wide = spark.createDataFrame([(1, 1.0, 3.0), (2, 1.0, None), (3, None, None)], "k int, a double, b double")
-    steps = {"set": [Step("t1.txt", 1, "sum", "sum.cpu", ("a", "b")), Step("t2.txt", 2, "avg", "avg.cpu", ("a", "b"))]}
-    out = derive_sets(wide, ["k"], ["a", "b"], steps).collect()
-    got = {(r.k, r.column): r.value for r in out}
-    assert set(c for _, c in got) == {"sum.cpu", "avg.cpu"}
-    assert got[(1, "sum.cpu")] == 4.0 and got[(1, "avg.cpu")] == 2.0
-    assert got[(2, "sum.cpu")] == 1.0 and got[(2, "avg.cpu")] == 1.0
-    assert got[(3, "sum.cpu")] == 0.0 and got[(3, "avg.cpu")] is None
+    rows = [(1, "a", 1.0), (1, "b", 3.0), (2, "a", 1.0), (2, "b", None), (3, "a", None), (3, "b", None)]
+    got = derived(spark, rows, [("sum", "sum.cpu", ["a", "b"]), ("avg", "avg.cpu", ["a", "b"])])
+    assert got == {(1, "sum.cpu"): 4.0, (1, "avg.cpu"): 2.0, (2, "sum.cpu"): 1.0, (2, "avg.cpu"): 1.0, (3, "sum.cpu"): 0.0, (3, "avg.cpu"): None}
 
 
 def test_derive_chains_and_skips_missing(spark):
-    wide = spark.createDataFrame([(1, 1.0, 2.0, 4.0)], "k int, a double, b double, c double")
-    steps = {"s": [Step("t1.txt", 1, "sum", "sum.x", ("a", "b")),
-                   Step("t2.txt", 2, "avg", "avg.y", ("sum.x", "c")),
-                   Step("t3.txt", 3, "sum", "sum.z", ("c", "nope"))]}
-    got = {r.column: r.value for r in derive_sets(wide, ["k"], ["a", "b", "c"], steps).collect()}
-    assert got == {"avg.y": 3.5}
+    rows = [(1, "a", 1.0), (1, "b", 2.0), (1, "c", 4.0)]
+    got = derived(spark, rows, [("sum", "sum.x", ["a", "b"]), ("avg", "avg.y", ["sum.x", "c"]), ("sum", "sum.z", ["c", "nope"])])
+    assert got == {(1, "avg.y"): 3.5}
+
+
+def test_a_long_chain_of_averages(spark):
+    steps = [("avg", f"avg.{i}", [f"avg.{i - 1}" if i else "a", f"avg.{i - 1}" if i else "a"]) for i in range(30)]
+    assert derived(spark, [(1, "a", 1.5), (1, "b", 2.0)], steps) == {(1, "avg.29"): 1.5, (1, "b"): 2.0}
 
 
 def test_wide_csv_header_and_order(spark, inputs, scratch):
@@ -121,8 +125,7 @@ def test_wide_csv_header_and_order(spark, inputs, scratch):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == ["Host_alias", "Start_Time", "End_Time", "mean_cpu.user", "sum_cpu.system"]
     assert back.count() == 4
-    wide = wide_by_label(report, ["conf_file", "conf_line", "range_file", "range_line"],
-                         ["mean_cpu.user", "sum_cpu.system"])
+    wide = to_wide(report, ["mean_cpu.user", "sum_cpu.system"], ["conf_file", "conf_line", "range_file", "range_line"], [])
     assert wide.count() == 4
 
 

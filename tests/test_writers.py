@@ -1,11 +1,13 @@
 """Round trips of the written outputs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadlens.plans.runs import write_compare_csv
+from loadlens.plans.report import write_wide_csv
+from loadlens.plans.runs import write_compare_csv, write_run_reports, write_run_time_files
 from loadlens.plans.series import write_series
 from loadlens.plans.window_stats import write_window_points
 
@@ -61,3 +63,32 @@ def test_window_points_partitioned_by_window(spark, scratch):
     write_window_points(spark.createDataFrame(rows, schema), f"{scratch}/extract")
     back = spark.read.parquet(f"{scratch}/extract")
     assert sorted((r.range_line, r.n) for r in back.groupBy("range_line").agg(F.count("*").alias("n")).collect()) == [(4, 2), (5, 1)]
+
+
+def test_report_file_is_replaced_only_by_a_complete_one(spark, scratch):
+    path = f"{scratch}/out/query_results/all_hosts_output.csv"
+    rows = [("c.conf", line, "r.txt", w, f"h{line}", T0, T0, label, float(10 * line + w))
+            for line in (2, 1) for w in (2, 1) for label in ("sum_b", "mean_a")]
+    schema = ("conf_file string, conf_line int, range_file string, range_line int, host_alias string, start_time timestamp_ntz, "
+              "end_time timestamp_ntz, label string, value double")
+    report = spark.createDataFrame(rows, schema)
+    write_wide_csv(report, ["mean_a", "sum_b"], path)
+    write_wide_csv(report.where("label = 'sum_b'"), ["sum_b"], path)
+    want = ["Host_alias,Start_Time,End_Time,sum_b"] + [f"h{a},2024-05-12 08:00:00,2024-05-12 08:00:00,{a}{b}.0" for a in (1, 2) for b in (1, 2)]
+    assert open(path).read().splitlines() == want
+    broken = report.withColumn("value", F.expr("if(conf_line = 2, raise_error('made to fail'), 1.0)"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_wide_csv(broken, ["sum_b"], path)
+    assert open(path).read().splitlines() == want
+    assert [f for f in os.listdir(f"{scratch}/out/query_results") if not f.endswith(".crc")] == ["all_hosts_output.csv"]
+
+
+def test_every_run_gets_its_files(spark, scratch):
+    merged = _merged(spark, [(1, {"size": "4k"}), (2, {"size": "1MB"})]).withColumn("run_dir", F.expr("concat('#size:', run_id, '#')"))
+    write_run_reports(merged, ["mean_cpu", "sum_net"], scratch)
+    for run in (1, 2):
+        lines = open(f"{scratch}/#size:{run}#/query_results/all_hosts_output.csv").read().splitlines()
+        assert lines == ["Host_alias,Start_Time,End_Time,mean_cpu,sum_net", "h1,2024-05-12 08:00:00,2024-05-12 08:00:00,1.5,",
+                         "h2,2024-05-12 08:00:00,2024-05-12 08:00:00,2.0,7.0"]
+    write_run_time_files(spark.createDataFrame([(7, "w_1_", T0, T0)], "run_id long, run_dir string, start_local timestamp_ntz, end_local timestamp_ntz"), scratch)
+    assert open(f"{scratch}/w_1_/time.txt").read() == "2024-05-12 08:00:00,2024-05-12 08:00:00\n"
