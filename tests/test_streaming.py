@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from helpers import points
+from helpers import lines, points
 from loadlens.plans import quality
+from loadlens.plans.report import host_report
+from loadlens.sources import store as store_module
+from loadlens.sources.points import land_points
 from loadlens.sources.tables import read_table
 from loadlens.streaming.ingest import ingest_incremental, ingest_points_incremental
-from loadlens.streaming.live import live_series_stream
-from loadlens.sources.store import PointStore
+from loadlens.streaming.incremental import run_reports_incremental
+from loadlens.streaming.live import live_cells_stream, live_series_stream
+from loadlens.sources.store import PointStore, partials_of
 from loadlens.streaming.upsert import point_stream, read_landed, start_upsert, stream_points_upsert
 
 
@@ -115,3 +119,55 @@ def test_rows_added_to_a_merged_hour_are_merged(spark, scratch):
     assert _same(ingest_points_incremental(spark, scratch), quality.land_points_query(spark, scratch))
     assert ingest_incremental(read_table(spark, scratch, "metric_points"), f"{scratch}/own") == 1
     assert ingest_incremental(read_table(spark, scratch, "metric_points"), f"{scratch}/own") == 0
+
+
+def _control_files(spark, folder, metric):
+    for name, column, file, text in [
+            ("target_lines", "conf_file", "c.conf", "local:8086,metrics,h.*:all"), ("window_lines", "range_file", "r.txt", "2024-05-06 13:30:00,2024-05-06 14:00:00"),
+            ("selection_lines", "list_file", f"lists/{metric}_metric_list.txt", "cpu")]:
+        lines(spark, column, file, [text]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_small_merge_rewrites_only_its_hours(spark, scratch):
+    rows = [("cpu", "h", f"2024-05-06 {h:02d}:00:0{s}", float(s)) for h in range(10) for s in range(5)]
+    store = PointStore(spark, scratch)
+    assert len(store.merge(points(spark, rows))) == 10
+    late = [("cpu", "h", "2024-05-06 03:00:01", 50.0, "2024-05-07 00:00:00"), ("cpu", "new", "2024-05-06 03:30:00", 1.0)]
+    assert len(store.merge(points(spark, late))) == 1
+    first, second = sorted(store.merges())
+    assert store.merges()[first][0] == 10 and len(store.merges()[first][1]) == 9 and store.merges()[second][0] == 1
+    assert spark.read.parquet(f"{scratch}/landed/{second}").count() == 6
+    want = land_points(points(spark, rows).union(points(spark, late))).drop("day")
+    assert _same(store.landed(), want)
+    assert _same(store.partials(), partials_of(want).select(store.partials().columns))
+
+
+def test_many_merges_are_brought_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_MERGES", 4)
+    store, rows = PointStore(spark, scratch), [("cpu", "h", f"2024-05-06 {h:02d}:00:00", float(h)) for h in range(7)]
+    for row in rows:
+        store.merge(points(spark, [row]))
+    assert len(store.merges()) <= 4 and _same(store.landed(), land_points(points(spark, rows)).drop("day"))
+
+
+def test_live_cells_follow_changed_control_files_and_replaced_points(spark, scratch):
+    _table(spark, scratch, 2)
+    for metric in ("mean", "sum"):
+        _control_files(spark, scratch, metric)
+        got = live_cells_stream(spark, scratch)
+        assert [r.label for r in got.collect()] == [f"{metric}_cpu"] and _same(got, host_report(spark, scratch))
+    points(spark, [("cpu", "h1", "2024-05-06 10:10:00", 7.0)]).write.mode("overwrite").parquet(f"{scratch}/metric_points.parquet")
+    for query in (live_cells_stream, host_report):
+        assert [r.value for r in query(spark, scratch).collect()] == [7.0]
+    assert ingest_points_incremental(spark, scratch).count() == stream_points_upsert(spark, scratch).count() == 1
+
+
+def test_empty_point_tables_give_empty_results(spark, scratch):
+    points(spark, []).write.parquet(f"{scratch}/metric_points.parquet")
+    _control_files(spark, scratch, "mean")
+    for query in (ingest_points_incremental, stream_points_upsert, live_series_stream):
+        assert query(spark, scratch).count() == 0
+    assert [r.value for r in live_cells_stream(spark, scratch).collect()] == [None]
+    spark.createDataFrame([], "run_id long, workload string, submitted_at timestamp_ntz").write.parquet(f"{scratch}/workload_runs.parquet")
+    spark.createDataFrame([], "run_id long, line_no int, line string").write.parquet(f"{scratch}/stage_lines.parquet")
+    assert run_reports_incremental(spark, scratch).count() == 0
