@@ -10,6 +10,8 @@ All of it is column expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loadlens.llm.columns import bind
@@ -81,8 +83,9 @@ def beside_next(docs: DataFrame, values: list[str]) -> DataFrame:
     size = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     low, high = size[1] or 0, size[2] or 0
     n_ranges = max(1, min(MOST_RANGES, size[0] // RANGE_ROWS))
-    width = (high - low) // n_ranges + 1
-    place = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("int")
+    width = float((high - low) // n_ranges + 1)
+    # Divided first, since the distance of two ids may be more than a long integer holds.
+    place = F.coalesce(F.floor(F.col("doc_id") / width) - math.floor(low / width), F.lit(-1)).cast("int")
     keyed = docs.withColumn("_range", place).withColumn("_tie", F.xxhash64("text"))
     first = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))), "_tie")
     tops = keyed.groupBy("_range").agg(F.max(first).alias("_top"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,9 @@ END_ID = 0
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks that are too long for it.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, chunk int, nth bigint"
 PLACED = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
 
@@ -58,7 +62,18 @@ def token_encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Callable[
     import tiktoken
 
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The split pattern keeps a run of blanks in one piece, less the last if a word follows, but overflows on long ones.
+            end = run.end() - (run.end() < len(text))
+            parts += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"),
+                      np.array(encoding._encode_single_piece(text[run.start() : end]), dtype=np.uint32)]
+            at = end
+        return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def cut(n_tokens: int, longest: int) -> list[tuple[int, int]]:

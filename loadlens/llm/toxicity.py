@@ -35,9 +35,13 @@ LEAST_WEIGHT = 0.5
 LEAST_GAIN, MOST_GAIN = -4, 11
 GAINS = MOST_GAIN - LEAST_GAIN + 1
 
-#: A word is typical of toxic texts if it follows so many different words there, and TYPICAL times as
-#: many as in as many ordinary texts. Copies of one text repeat a word after the same word only.
-LEAST_CONTEXTS, LEAST_SHARE, TYPICAL = 12, 0.01, 6
+#: Beginnings of words that dictionaries are made of have SHORTEST to LONGEST characters, or are shorter words.
+SHORTEST, LONGEST = 4, 12
+#: A beginning is typical of toxic texts if words that start so follow so many different words there, and TYPICAL
+#: times as many as in as many ordinary texts. Copies of one text repeat a word after the same word only.
+LEAST_CONTEXTS, LEAST_SHARE, TYPICAL = 8, 0.005, 6
+#: A longer beginning stands for a shorter one if it has this share of its uses.
+SAME_USES = 0.6
 DICTIONARY_WORDS = 2_000
 
 #: About so many labelled texts are learned from, half of each label.
@@ -77,25 +81,40 @@ class ToxicityModel(NamedTuple):
         return gains @ self.weights / np.sqrt(np.maximum(1, gains.sum(axis=1)))
 
 
+def most_specific(uses: dict[str, int]) -> list[str]:
+    """The beginnings of words without those that a longer one stands for, the commonest first."""
+    longer: dict[str, int] = {}
+    for text, n in uses.items():
+        for k in range(1, len(text)):
+            longer[text[:k]] = max(n, longer.get(text[:k], 0))
+    return sorted((x for x, n in uses.items() if longer.get(x, 0) < SAME_USES * n), key=lambda x: (-uses[x], x))
+
+
 def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words of the toxic and of the ordinary dictionary.
+    """Beginnings of words for the toxic and for the ordinary dictionary.
 
-    Both hold what texts say commonly. The toxic one goes on with the words typical of toxic texts, the
-    commonest last, so that common words gain nothing and hide no gain.
+    Words are built from stems, so it is these that the labels mark. Both dictionaries hold what texts
+    say commonly. The toxic one goes on with what is typical of toxic texts, the commonest last, so that
+    common words gain nothing and hide no gain.
     """
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     pairs = sample.select("label", words.alias("w")).where(F.size("w") > 1).select("label", F.explode(F.arrays_zip(
         F.slice("w", 1, F.size("w") - 1).alias("before"), F.slice("w", 2, F.size("w") - 1).alias("word"))).alias("p"))
-    contexts = pairs.select("label", "p.*").distinct().groupBy("word").agg(
-        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary"))
+    length = F.length("word")
+    lengths = F.sequence(F.least(F.lit(SHORTEST), length), F.least(F.lit(LONGEST), length))
+    starts = pairs.select("label", "p.*").distinct().groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")).select(
+        F.explode(F.transform(lengths, lambda n: F.substr("word", F.lit(1), n))).alias("start"), "toxic", "ordinary")
+    contexts = starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     scale = sizes.get(1, 0) / max(1, sizes.get(0, 0))
     typical = (contexts.where(F.col("toxic") >= max(LEAST_CONTEXTS, LEAST_SHARE * sizes.get(1, 0)))
                .where(F.col("toxic") > TYPICAL * scale * (F.col("ordinary") + 1))
-               .orderBy(F.desc("toxic"), "word").limit(DICTIONARY_WORDS).collect())
-    common = contexts.orderBy(F.desc("ordinary"), "word").limit(max(1, len(typical))).collect()
-    ordinary = [r.word for r in reversed(common)]
-    return [*ordinary, *(r.word for r in reversed(typical))], ordinary
+               .orderBy(F.desc("toxic"), "start").limit(LONGEST * DICTIONARY_WORDS).collect())
+    marks = most_specific({r.start: r.toxic for r in typical})[:DICTIONARY_WORDS]
+    common = contexts.orderBy(F.desc("ordinary"), "start").limit(LONGEST * max(1, len(marks))).collect()
+    ordinary = most_specific({r.start: r.ordinary for r in common})[: max(1, len(marks))][::-1]
+    return [*ordinary, *reversed(marks)], ordinary
 
 
 def gains_of(texts: DataFrame, toxic_words: list[str], ordinary_words: list[str]) -> DataFrame:

@@ -54,3 +54,10 @@ def test_short_texts_are_compared_by_all_their_runs(spark):
     near = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
     found = spark.createDataFrame(rows, "a string, b string, share double").select(near, "share").collect()
     assert (sum((x - share) ** 2 for x, share in found) / len(found)) ** 0.5 < 0.05
+
+
+def test_ids_may_span_all_long_integers(docs, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 2)
+    ids = [-(1 << 63), -(1 << 63) + 1, -5, 0, 7, (1 << 62), (1 << 63) - 2, (1 << 63) - 1]
+    found = {r.doc_id: r.edited_text for r in fingerprints.compare_with_next(docs([(i, f"{k}{k}") for k, i in enumerate(ids)])).collect()}
+    assert found == {i: f"{k}{(k - 1) % len(ids)}" for k, i in enumerate(ids)}

@@ -59,3 +59,11 @@ def test_plan_uses_each_length_as_often_as_it_comes():
 
 def test_empty_table(docs):
     assert packing.pack(docs([]), TOKENIZER).count() == 0
+
+
+def test_long_runs_of_blanks_give_the_same_ids():
+    encode = packing.token_encoder(*packing.read_vocabulary(TOKENIZER))
+    for blanks in (" " * 12_000, "\n \t" * 5_000, "\u2003\n" * 6_000):
+        for text in (f"a{blanks}b", f"{blanks}'s", f"x.{blanks}", f"{blanks}\n1{blanks}é", blanks + "<|endoftext|>"):
+            assert [*encode(text).tolist(), packing.END_ID] == token_ids(text)
+    assert len(encode(f"a{' ' * 1_000_000}b")) > 1000
