@@ -93,9 +93,9 @@ def most_specific(uses: dict[str, int]) -> list[str]:
 def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Beginnings of words for the toxic and for the ordinary dictionary.
 
-    Words are built from stems, so it is these that the labels mark. Both dictionaries hold what texts
-    say commonly. The toxic one goes on with what is typical of toxic texts, the commonest last, so that
-    common words gain nothing and hide no gain.
+    Words are built from stems, so it is these that the labels mark. Both dictionaries end with what texts
+    say commonly, so that common words stand as near, cost as much in both and hide no gain. Before it, the
+    toxic one has what is typical of toxic texts.
     """
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     pairs = sample.select("label", words.alias("w")).where(F.size("w") > 1).select("label", F.explode(F.arrays_zip(
@@ -114,7 +114,7 @@ def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
     marks = most_specific({r.start: r.toxic for r in typical})[:DICTIONARY_WORDS]
     common = contexts.orderBy(F.desc("ordinary"), "start").limit(LONGEST * max(1, len(marks))).collect()
     ordinary = most_specific({r.start: r.ordinary for r in common})[: max(1, len(marks))][::-1]
-    return [*ordinary, *reversed(marks)], ordinary
+    return [*reversed(marks), *ordinary], ordinary
 
 
 def gains_of(texts: DataFrame, toxic_words: list[str], ordinary_words: list[str]) -> DataFrame:
