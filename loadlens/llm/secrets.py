@@ -12,9 +12,11 @@ All of it is column expressions. A match's place comes from the lengths of the p
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loadlens.llm.columns import free_prefix
+from loadlens.llm.columns import bind, free_prefix
 from loadlens.sources.tables import read_table
 
 #: Known patterns. Of an assignment, the value after the sign must have LEAST_VALUE characters.
@@ -41,27 +43,56 @@ NOT_PLAIN = r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]"
 #: Share of true noise allowed among the strings that are dismissed.
 FALSE_SHARE = 0.01
 
+#: Code points per block in which long texts are cut to take pieces out of them.
+BLOCK = 512
+
 _MARK, _OTHER = "\ue000", "\x01"
 _SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
-def _no_spans() -> Column:
-    return F.array().cast(_SPANS)
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined with all before it, as in a running sum.
+
+    Every turn doubles how many values an entry covers, so the work stays near the array's length.
+    """
+    turns = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(values) - 1, F.lit(1)))).cast("int"))
+
+    def double(seen: Column, turn: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), turn)
+        return F.transform(seen, lambda x, i: F.when(i < reach, x).otherwise(combine(x, F.get(seen, i - reach))))
+
+    return F.aggregate(turns, values, double)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Start, end (exclusive, in code points) and value of all matches of a pattern, leftmost first."""
     marked = F.regexp_replace(F.translate(text, _MARK, _OTHER), pattern, f"{_MARK}$0{_MARK}")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("inside"), _no_spans().alias("spans"))
 
-    def step(seen: Column, part: Column) -> Column:
-        end = (seen["at"] + F.length(part)).cast("bigint")
-        span = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("value"))
-        return F.struct(end.alias("at"), (~seen["inside"]).alias("inside"),
-                        F.when(seen["inside"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).cast(_SPANS).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: F.length(p).cast("bigint")), lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda p, end: F.struct((end - F.length(p)).alias("start"), end.alias("end"), p.alias("value")))
+        return F.filter(spans, lambda s, i: i % 2 == 1)
+
+    return F.when(text.rlike(pattern), bind(F.split(marked, _MARK), placed)).otherwise(F.array()).cast(_SPANS)
 
-    found = F.aggregate(F.split(marked, _MARK), start, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(_no_spans())
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The ``spans`` that touch none of the ``others``.
+
+    Both are put in one order, the others by start and the spans by end. A span is touched if an
+    other one before it ends after the span's start.
+    """
+    def events(group: Column, at: str, is_other: bool) -> Column:
+        return F.transform(group, lambda s: F.struct(s[at].alias("at"), F.lit(is_other).alias("other"), s["start"].alias("start"), s["end"].alias("end")))
+
+    def untouched(ordered: Column) -> Column:
+        reach = running(F.transform(ordered, lambda e: F.when(e["other"], e["end"]).otherwise(F.lit(0))), F.greatest)
+        free = F.zip_with(ordered, reach, lambda e, r: F.when(~e["other"] & (r <= e["start"]), F.struct(e["start"].alias("start"), e["end"].alias("end"))))
+        return F.filter(free, lambda s: s.isNotNull())
+
+    mixed = F.sort_array(F.concat(events(spans, "end", False), events(others, "start", True)))
+    plain = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), plain).otherwise(bind(mixed, untouched))
 
 
 def normal_tail(z: Column) -> Column:
@@ -148,8 +179,7 @@ def find_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
     patterns = F.concat(*[known(kind, rank) for rank, kind in enumerate(PATTERNS)])
     by_pattern = f"{free_prefix(docs)}known"
     kept = docs.withColumn(by_pattern, patterns)
-    noise = F.filter(candidates(text), lambda c: ~dismissed(c) & ~F.exists(
-        F.col(by_pattern), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    noise = bind(F.filter(candidates(text), lambda c: ~dismissed(c)), lambda left: apart_from(left, F.col(by_pattern)))
     both = F.concat(by_pattern, F.transform(noise, lambda c: span(c, len(PATTERNS), "random")))
     return kept.withColumn(into, F.array_sort(both)).drop(by_pattern)
 
@@ -159,15 +189,24 @@ def redact(docs: DataFrame, stand_in: str = "[secret]") -> DataFrame:
 
     All rows and columns stay, and texts without secrets stay as they are.
     """
-    spans = f"{free_prefix(docs)}secrets"
-    text, at_start = F.col("text"), F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    spans, text = f"{free_prefix(docs)}secrets", F.col("text")
+
+    def cut(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            around = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+            return F.substr(around, (start % BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+        def pieces(reach: Column) -> Column:
+            def piece(s: Column, i: Column) -> Column:
+                covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
+                return F.when((i > 0) & (s["start"] < covered), "").otherwise(F.concat(between(covered, s["start"]), F.lit(stand_in)))
+            rest = F.substr(text, (F.element_at(reach, -1) + 1).cast("int"))
+            return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    def cut(seen: Column, s: Column) -> Column:
-        gap = F.substr(text, (seen["at"] + 1).cast("int"), F.greatest(F.lit(0), s["start"] - seen["at"]).cast("int"))
-        mark = F.when((s["start"] < seen["at"]) & (seen["at"] > 0), "").otherwise(stand_in)
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.concat(seen["out"], gap, mark).alias("out"))
+        return bind(running(F.transform(spans, lambda s: s["end"]), F.greatest), pieces)
 
-    clean = F.aggregate(spans, at_start, cut, lambda seen: F.concat(seen["out"], F.substr(text, (seen["at"] + 1).cast("int"))))
+    clean = bind(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), cut)
     found = find_secrets(docs, spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(text))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
