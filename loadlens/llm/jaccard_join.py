@@ -188,13 +188,21 @@ class Region:
                 self.compare(left, right)
 
 
+def with_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (family, node, n_grams and more) with ``blocks``, the number that its family is cut into."""
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_grams") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    return members.join(sizes, "family")
+
+
 def join_families(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the close sets of each family: a and b. ``members`` has family, node and grams."""
-    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    """Links that connect the close sets of each family: a and b. ``members`` has family, blocks, node and grams.
+
+    Every pair of blocks is dealt to a task of its own, so a large family is spread like many small ones.
+    """
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                          lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
-    dealt = members.join(sizes, "family").withColumn("pair", F.explode(others)).select(
+    dealt = members.withColumn("pair", F.explode(others)).select(
         "family", F.col("pair.i").alias("i"), F.col("pair.j").alias("j"), "node", "grams")
 
     def link(group: pa.Table) -> pa.Table:
@@ -212,7 +220,7 @@ def join_families(members: DataFrame, percent: int) -> DataFrame:
 
 
 def member_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """The full n-gram sets of ``members`` (doc_id, key, node, family): family, node and grams.
+    """The full n-gram sets of ``members`` (doc_id, key, node, family, blocks): family, blocks, node and grams.
 
     A bit table of the members' ids, of fixed size, spares the task most other texts.
     """
@@ -233,7 +241,7 @@ def member_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
 
     read = docs.select(id_slot(F.col("doc_id").cast("bigint")).alias("slot"), F.col("text").cast("string").alias("text"))
     found = read.mapInArrow(sets, "key binary, grams array<bigint>")
-    return found.join(members.select("key", "node", "family"), "key").dropDuplicates(["node"]).select("family", "node", "grams")
+    return found.join(members.select("key", "node", "family", "blocks"), "key").dropDuplicates(["node"]).select("family", "blocks", "node", "grams")
 
 
 def join_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -247,10 +255,10 @@ def join_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     """
     summaries = reliable_checkpoint(set_summaries(docs, n, percent))
     distinct = summaries.where("n_grams > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
-                                                                 F.first("low").alias("low"))
+                                                                 F.first("low").alias("low"), F.first("n_grams").alias("n_grams"))
     sets = reliable_checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
     numbered = sets.select("node", "key", "doc_id")
-    members = reliable_checkpoint(numbered.join(families(sets, percent), "node"))
+    members = reliable_checkpoint(with_blocks(sets.select("node", "key", "doc_id", "n_grams").join(families(sets, percent), "node")))
     groups = components(join_families(member_sets(docs, members, n), percent))
     own = numbered.join(groups, "node", "left").select("key", "doc_id", F.coalesce("component", "node").alias("group"))
     least = own.groupBy("group").agg(F.min("doc_id").alias("component_id"))
