@@ -10,7 +10,7 @@ from loadlens.operators.dims import reliable_checkpoint
 from loadlens.plans.discovery import discover_in
 from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
 from loadlens.plans.report import LEAD, REPORT_FILE, host_report_of, label_order
-from loadlens.plans.runs import compare_runs_of, label_repeats_of, run_inputs, run_reports_of, run_tags_of
+from loadlens.plans.runs import compare_runs_of, label_repeats_of, run_inputs, run_reports_of, run_tags_of, with_tag_columns
 from loadlens.sources.control import load_transforms
 from loadlens.sources.publish import output_folder, publish_file
 from loadlens.sources.tables import read_table
@@ -52,11 +52,15 @@ def derive_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Transformation sets of ``base`` applied to the merged parameter-sweep table."""
+    """Transformation sets of ``base`` applied to the merged parameter-sweep table, also written beside runs-merge.csv."""
     inputs, runs, resolved = run_inputs(spark, base)
     tags = run_tags_of(label_repeats_of(read_table(spark, base, "workload_runs")))
-    merged = compare_runs_of(run_reports_of(inputs, runs, resolved), tags)
-    return derive(merged, ["run_id"] + TARGET_KEY, load_transforms(read_table(spark, base, "transform_lines")))
+    merged = reliable_checkpoint(compare_runs_of(run_reports_of(inputs, runs, resolved), tags))
+    transforms, keys = load_transforms(read_table(spark, base, "transform_lines")), ["run_id"] + TARGET_KEY
+    derived = reliable_checkpoint(derive(merged, keys, transforms))
+    tagged, tag_names = with_tag_columns(merged)
+    write_derived_csvs(derived, tagged, keys, tag_names | LEAD, label_order(resolved), transforms, f"{output_folder(spark, base)}/runs-merge.csv")
+    return derived
 
 
 def derive_quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,7 @@ from loadlens.operators.hosts import host_catalogue, match_hosts, restrict_to_so
 from loadlens.plans.inputs import Inputs
 from loadlens.plans.partials import live_in_store
 from loadlens.sources.control import load_selections, load_targets, pattern_regex
+from loadlens.sources.publish import output_folder, path_below, publish_each
 from loadlens.sources.points import land_points
 from loadlens.sources.tables import read_table
 
@@ -99,13 +100,8 @@ def discover_in(inputs: Inputs) -> DataFrame:
 
 
 def write_resolved_lists(resolved: DataFrame, path: str) -> None:
-    """Write each resolved list as text, one name per line, under ``path``.
-
-    Input lists are never touched; the output folder is partitioned by list file.
-    """
-    (resolved.repartition("list_file").sortWithinPartitions("list_file", "position")
-     .select("list_file", "measurement")
-     .write.mode("overwrite").partitionBy("list_file").text(path))
+    """Write each resolved list as the text file ``path/<list file>``, one name per line. The lists read are never touched."""
+    publish_each(resolved, ["list_file"], path_below, path, ["position"], {"measurement": "value"}, fmt="text")
 
 
 def live_measurements_query(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +112,9 @@ def live_measurements_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discover_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Metric lists of ``base`` with wildcard lines replaced by live measurements."""
+    """Metric lists of ``base`` with wildcard lines replaced by live measurements, also written to ``metric_lists``."""
     points = read_table(spark, base, "metric_points")
     targets = load_targets(read_table(spark, base, "target_lines"))
-    return discover_metrics_of(points, targets, read_table(spark, base, "selection_lines"))
+    resolved = discover_metrics_of(points, targets, read_table(spark, base, "selection_lines"))
+    write_resolved_lists(resolved, f"{output_folder(spark, base)}/metric_lists")
+    return resolved

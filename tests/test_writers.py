@@ -6,10 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loadlens.plans import derive, runs, saved
+from loadlens.plans.discovery import discover_metrics, write_resolved_lists
 from loadlens.plans.report import write_wide_csv
-from loadlens.plans.runs import write_compare_csv, write_run_reports, write_run_time_files
+from loadlens.plans.runs import write_compare_csv, write_run_reports, write_run_series, write_run_time_files
 from loadlens.plans.series import write_series
 from loadlens.plans.window_stats import write_window_points
+from loadlens.sources.publish import output_folder
 
 T0 = dt.datetime(2024, 5, 12, 8, 0, 0)
 
@@ -92,3 +95,42 @@ def test_every_run_gets_its_files(spark, scratch):
                          "h2,2024-05-12 08:00:00,2024-05-12 08:00:00,2.0,7.0"]
     write_run_time_files(spark.createDataFrame([(7, "w_1_", T0, T0)], "run_id long, run_dir string, start_local timestamp_ntz, end_local timestamp_ntz"), scratch)
     assert open(f"{scratch}/w_1_/time.txt").read() == "2024-05-12 08:00:00,2024-05-12 08:00:00\n"
+
+
+def test_resolved_lists_keep_their_names_and_order(spark, scratch):
+    rows = [("../mean list.txt", 2, "b"), ("../mean list.txt", 1, "z"), ("sum.txt", 1, "a")]
+    write_resolved_lists(spark.createDataFrame(rows, "list_file string, position int, measurement string"), scratch)
+    assert open(f"{scratch}/%2E%2E/mean list.txt").read() == "z\nb\n" and open(f"{scratch}/sum.txt").read() == "a\n"
+
+
+def test_run_series_stand_in_their_run_folders(spark, scratch):
+    rows = [(run, "c.conf", 1, "mean_cpu", "mean", host, "cpu", T0 + dt.timedelta(seconds=10 * k), T0, float(k))
+            for run in (1, 2) for host in ("web.*", "db/1") for k in (2, 0, 1)]
+    series = spark.createDataFrame(rows, "run_id long, conf_file string, conf_line int, label string, agg string, host string, "
+                                         "measurement string, bucket_utc timestamp_ntz, bucket_local timestamp_ntz, value double")
+    for _ in range(2):
+        write_run_series(series, spark.createDataFrame([(1, "w"), (2, "w_1_")], "run_id long, run_dir string"), scratch)
+    for folder in ("w", "w_1_"):
+        back = [(r.host, r.value) for r in spark.read.parquet(f"{scratch}/{folder}/series").collect()]
+        assert sorted(back) == [(h, v) for h in ("db/1", "web.*") for v in (0.0, 1.0, 2.0)]
+        assert [v for h, v in back if h == "web.*"] == [0.0, 1.0, 2.0]
+
+
+def test_jobs_leave_their_files(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    out = output_folder(spark, base).removeprefix("file:")
+    resolved = discover_metrics(spark, base).orderBy("list_file", "position").collect()
+    for name in {r.list_file for r in resolved}:
+        assert open(f"{out}/metric_lists/{name}").read().splitlines() == [r.measurement for r in resolved if r.list_file == name]
+    windows = {r.run_id: r for r in runs.run_windows(spark, base).collect()}
+    for r in runs.label_repeats(spark, base).collect():
+        if r.run_id in windows:
+            assert open(f"{out}/{r.run_dir}/time.txt").read() == f"{windows[r.run_id].start_local},{windows[r.run_id].end_local}\n"
+    derived = derive.derive_runs(spark, base)
+    for name in [r.transform_dir for r in derived.select("transform_dir").distinct().collect()]:
+        path = f"{out}/runs-merge-{name.strip('/').replace('/', '_')}.csv"
+        assert spark.read.option("header", True).csv(path).count() == derived.where(F.col("transform_dir") == name).select(
+            "run_id", "conf_file", "conf_line").distinct().count()
+    merged = saved.merge_saved_reports(spark, base)
+    for r in merged.select("root", "run_dir", "file_name", "line_no").distinct().groupBy("root").count().collect():
+        assert spark.read.option("header", True).csv(f"{out}/merged/{r.root.strip('/')}.csv").count() == r["count"]
