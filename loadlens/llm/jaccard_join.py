@@ -8,7 +8,9 @@ close pair meets in some cell. Cells are joined the same way until they are smal
 Texts about unrelated things are nearly as far apart as texts can be, and no pivot tells them apart.
 They are set aside first. Two sets that are close enough share one of their rarest few n-grams, so a
 document whose rarest ones stand nowhere else has no partner, and the others form families that share
-such an n-gram. Families are joined by pivots, each in a task, large ones as pairs of blocks.
+such an n-gram and whose sketches do not rule out that they are close. Without the sketches, phrases
+that two texts share by chance would chain most of a large corpus into one family. Families are joined
+by pivots, each in a task, large ones as pairs of blocks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loadlens.llm.columns import free_prefix
 from loadlens.llm.components import components
@@ -33,6 +35,11 @@ BLOCK_NGRAMS = 1_000_000
 CELL, COLUMNS = 256, 1 << 14
 PIVOTS = 12
 
+#: Bits of a set's sketch.
+SKETCH_BITS = 512
+#: Sets that share an n-gram are held against each other if no more than so many have it.
+PAIRED = 32
+
 #: Bits of the table by which the second reading of the texts picks family members.
 MEMBER_BITS = 1 << 26
 
@@ -52,8 +59,25 @@ def set_key(grams: np.ndarray) -> bytes:
                     dtype=np.uint64).tobytes() if len(grams) else b""
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """For each of SKETCH_BITS parts of the hash range whether the set has an odd number of n-grams there.
+
+    Every n-gram that only one of two sets has turns one bit. So the sketches differ in at most as many
+    bits as the sets do in n-grams.
+    """
+    counts = np.bincount((mix(grams) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_close(a: Column, b: Column, percent: int) -> Column:
+    """False only if two sets (structs of n_grams and sketch) have less than ``percent`` hundredths in common."""
+    turned = F.aggregate(F.zip_with(a["sketch"], b["sketch"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    differ = F.greatest(turned, F.abs(a["n_grams"] - b["n_grams"]))
+    return (100 + percent) * differ <= (100 - percent) * (a["n_grams"] + b["n_grams"])
+
+
 def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, n_grams, key of the set, and its lowest hashes.
+    """Per row of ``docs``: doc_id, text_hash, n_grams, key and sketch of the set, and its lowest hashes.
 
     ``low`` has all hashes in the lower part of the range, about one and a half times the n-grams that
     decide on partners, and more if a small set has fewer than those there. ``spare`` is the number
@@ -63,7 +87,7 @@ def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, spare, low = [], [], [], []
+            sizes, keys, spare, low, sketches = [], [], [], [], []
             for grams in ngram_sets(batch.column("text"), n):
                 decide = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 inside = int(np.searchsorted(grams, np.uint64(limit)))
@@ -71,16 +95,18 @@ def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 keys.append(set_key(grams))
                 spare.append(decide - inside)
                 low.append(grams[: max(decide, inside)].view(np.int64))
+                sketches.append(parity_sketch(grams))
             values = np.concatenate([np.zeros(0, np.int64), *low])
             cuts = np.cumsum([0, *map(len, low)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(spare, pa.int32()), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))],
-                ["doc_id", "text_hash", "n_grams", "key", "spare", "low"])
+                 pa.array(spare, pa.int32()), pa.ListArray.from_arrays(pa.array(cuts), pa.array(values)),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_grams", "key", "spare", "low", "sketch"])
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
-        summarize, "doc_id bigint, text_hash bigint, n_grams bigint, key binary, spare int, low array<bigint>")
+        summarize, "doc_id bigint, text_hash bigint, n_grams bigint, key binary, spare int, low array<bigint>, sketch array<bigint>")
 
 
 def low_limit(percent: int) -> int:
@@ -91,7 +117,8 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
     """Groups of distinct sets that may have partners: node (the set's number) and family.
 
     N-grams are ranked rarest first. A set's deciding ones are its first in this order; those that no
-    other set has cannot bring partners together. What is left ties each set to the least set with it.
+    other set has cannot bring partners together. A rare one of what is left ties those of its sets that may
+    be close, a common one ties each of its sets to the least.
     """
     grams = sets.select("node", "spare", F.explode("low").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("n_sets"))
@@ -103,9 +130,13 @@ def families(sets: DataFrame, percent: int) -> DataFrame:
         shared.withColumn("place", F.row_number().over(order))
         .withColumn("inside", F.sum(F.when(outside, 0).otherwise(1)).over(own))
         .where(F.col("place") <= F.col("spare") + F.col("inside")).select("node", "gram"))
-    least = deciding.groupBy("gram").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    ties = deciding.join(least, "gram").select(F.col("node").alias("a"), "b")
-    return components(ties).select("node", F.col("component").alias("family"))
+    holders = deciding.groupBy("gram").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    common = deciding.join(holders.where(F.col("n") > PAIRED), "gram").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    outlines = sets.select("node", F.struct("n_grams", "sketch").alias("outline"))
+    rare = deciding.join(holders.where(F.col("n") <= PAIRED), "gram").join(outlines, "node").select("gram", "node", "outline")
+    one, other = rare.toDF("gram", "a", "_a"), rare.toDF("gram", "b", "_b")
+    paired = one.join(other, "gram").where((F.col("a") > F.col("b")) & may_be_close(F.col("_a"), F.col("_b"), percent)).select("a", "b")
+    return components(common.union(paired)).select("node", F.col("component").alias("family"))
 
 
 class Region:
@@ -255,7 +286,8 @@ def join_similar(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> Dat
     """
     summaries = reliable_checkpoint(set_summaries(docs, n, percent))
     distinct = summaries.where("n_grams > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("spare").alias("spare"),
-                                                                 F.first("low").alias("low"), F.first("n_grams").alias("n_grams"))
+                                                                 F.first("low").alias("low"), F.first("n_grams").alias("n_grams"),
+                                                                 F.first("sketch").alias("sketch"))
     sets = reliable_checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
     numbered = sets.select("node", "key", "doc_id")
     members = reliable_checkpoint(with_blocks(sets.select("node", "key", "doc_id", "n_grams").join(families(sets, percent), "node")))

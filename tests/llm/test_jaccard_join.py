@@ -83,3 +83,12 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert all(found[k] == 0 for k in range(41)) and all(found[k] == 100 for k in range(100, 160))
+
+
+def test_a_shared_phrase_does_not_make_a_family(docs):
+    """Made-up texts of words of their own. Each has two phrases, one of which the next text has as well."""
+    own = [[f"t{i}w{k}" for k in range(60)] for i in range(30)]
+    texts = [" ".join([*(f"p{i}x{k}" for k in range(9)), *words, *(f"p{i + 1}x{k}" for k in range(9))]) for i, words in enumerate(own)]
+    rows = [*enumerate(texts), (90, texts[4] + " more")]
+    sets = jaccard_join.set_summaries(docs(rows), 3, 80).withColumnRenamed("doc_id", "node")
+    assert sorted(r.node for r in jaccard_join.families(sets, 80).collect()) == [4, 90]
