@@ -11,6 +11,7 @@ from helpers import lines, points
 from loadlens.plans import quality
 from loadlens.plans.report import host_report
 from loadlens.sources import store as store_module
+from loadlens.sources import points as points_module
 from loadlens.sources.points import land_points
 from loadlens.sources.tables import read_table
 from loadlens.streaming.ingest import ingest_incremental, ingest_points_incremental
@@ -171,3 +172,12 @@ def test_empty_point_tables_give_empty_results(spark, scratch):
     spark.createDataFrame([], "run_id long, workload string, submitted_at timestamp_ntz").write.parquet(f"{scratch}/workload_runs.parquet")
     spark.createDataFrame([], "run_id long, line_no int, line string").write.parquet(f"{scratch}/stage_lines.parquet")
     assert run_reports_incremental(spark, scratch).count() == 0
+
+
+def test_more_points_are_landed_in_more_tasks(spark, monkeypatch):
+    rows = points(spark, [("cpu", "h", "2024-05-06 00:00:00", float(v), "2024-05-06 00:00:09") for v in range(9)]
+                  + [("cpu", "h", "2024-05-06 00:00:00", None, "2024-05-06 00:00:09"), ("cpu", None, "2024-05-06 00:00:00", 1.0)])
+    few = points_module.tasks_for(rows)
+    monkeypatch.setattr(points_module, "POINTS_PER_TASK", 1)
+    assert few < points_module.tasks_for(rows) == 11
+    assert sorted(r.value for r in land_points(rows, 11).collect()) == [1.0, 8.0]
