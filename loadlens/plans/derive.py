@@ -42,7 +42,7 @@ def write_derived_csvs(derived: DataFrame, reports: DataFrame, keys: list[str],
 
 def derive_report(spark: SparkSession, base: str) -> DataFrame:
     """Transformation sets of ``base`` applied to its host report, also written beside REPORT_FILE."""
-    inputs = Inputs.load(spark, base, stored=True)
+    inputs = Inputs.load(spark, base)
     resolved = discover_in(inputs)
     reports = reliable_checkpoint(host_report_of(inputs, resolved))
     transforms, keys = load_transforms(read_table(spark, base, "transform_lines")), TARGET_KEY + WINDOW_KEY
@@ -65,8 +65,8 @@ def derive_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def derive_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Steps of ``base`` that its reports have no columns for, with the missing names."""
-    inputs = Inputs.load(spark, base, stored=True)
-    resolved = discover_in(inputs)
+    # The names of columns depend on what reports at the end of the points, so no other points are read.
+    resolved = discover_in(Inputs.load(spark, base))
     offered = resolved.agg(F.collect_set("label").alias("labels"))
     sets = step_sets(load_transforms(read_table(spark, base, "transform_lines"))).crossJoin(offered)
     return sets.select("transform_dir", F.explode(passed_over(F.col("labels"), F.col("steps"))).alias("s")).select("transform_dir", "s.*")
