@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loadlens.operators.hosts import match_hosts
 from loadlens.plans.discovery import discover_in
-from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs
-from loadlens.plans.partials import SOURCE, window_values
-from loadlens.plans.report import host_report_of
+from loadlens.plans.inputs import TARGET_KEY, WINDOW_KEY, Inputs, host_map
+from loadlens.plans.partials import SOURCE
+from loadlens.plans.report import host_report_of, report_cells
 from loadlens.plans.runs import compare_runs, run_inputs, run_reports_of
+from loadlens.sources.points import land_points, tasks_for
 from loadlens.sources.store import SERIES, PointStore
 from loadlens.sources.tables import read_table
 
@@ -17,11 +18,24 @@ from loadlens.sources.tables import read_table
 MAY_LACK_VALUE = ("stddev",)
 
 
-def last_seen_of(store: PointStore, targets: DataFrame) -> DataFrame:
-    """Per target and measurement, the time of the last point with a value (NULL if none has one)."""
+def last_seen_in(store: PointStore, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`last_seen_of`, from a point store."""
     series = store.partials().where("host is not null").groupBy(*SERIES).agg(F.max("last_at").alias("last_at"))
     hosts = match_hosts(targets, series.select(*SOURCE).distinct().withColumn("n_points", F.lit(0)))
-    return series.join(hosts.select(*TARGET_KEY, *SOURCE), SOURCE).groupBy(*TARGET_KEY, "measurement").agg(F.max("last_at").alias("last_seen"))
+    seen = series.join(hosts.select(*TARGET_KEY, *SOURCE), SOURCE).groupBy(*TARGET_KEY, "measurement").agg(F.max("last_at").alias("last_seen"))
+    return seen.select(*TARGET_KEY).distinct(), seen
+
+
+def last_seen_of(inputs: Inputs, selections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The targets that ever reported, and per target and selected measurement the time of the last point with a value."""
+    if inputs.store is not None:
+        return last_seen_in(inputs.store, inputs.targets)
+    hosts = host_map(inputs.points, inputs.targets).select(*TARGET_KEY, *SOURCE)
+    asked = inputs.points.join(selections.select("measurement").distinct(), "measurement", "left_semi").join(
+        hosts.select(*SOURCE).distinct(), SOURCE, "left_semi")
+    last = land_points(asked, tasks_for(inputs.points)).where("value is not null").groupBy(*SERIES).agg(F.max("ts").alias("last_at"))
+    seen = last.join(hosts, SOURCE).groupBy(*TARGET_KEY, "measurement").agg(F.max("last_at").alias("last_seen"))
+    return hosts.select(*TARGET_KEY).distinct(), seen
 
 
 def explain_gaps(report: DataFrame, inputs: Inputs, selections: DataFrame) -> DataFrame:
@@ -31,15 +45,15 @@ def explain_gaps(report: DataFrame, inputs: Inputs, selections: DataFrame) -> Da
     never reported), ``metric`` (it never reported this one), ``time`` (not inside the window) or
     ``undefined`` (the values there don't give the aggregate).
     """
-    seen = last_seen_of(inputs.store, inputs.targets)
-    hosts = seen.select(*TARGET_KEY, F.lit(True).alias("reports")).distinct()
+    reporting, seen = last_seen_of(inputs, selections)
+    hosts = reporting.withColumn("reports", F.lit(True))
     cell = TARGET_KEY + WINDOW_KEY + ["label"]
     counted = selections.where(F.col("agg").isin(*MAY_LACK_VALUE)).withColumn("agg", F.lit("count"))
     gaps = report.where("value is null").drop("value")
     if counted.isEmpty():
         gaps = gaps.withColumn("present", F.lit(None).cast("double"))
     else:
-        present = window_values(inputs.store, inputs.targets, inputs.windows, counted, cell)
+        present = report_cells(inputs, inputs.windows, counted, WINDOW_KEY)
         gaps = gaps.join(present.select(*cell, F.col("value").alias("present")), cell, "left")
     gaps = gaps.join(hosts, TARGET_KEY, "left").join(seen, [*TARGET_KEY, "measurement"], "left")
     reason = (F.when(F.col("start_time") > F.col("end_time"), "window").when(F.col("reports").isNull(), "host")
@@ -69,7 +83,7 @@ def effects_of(merged: DataFrame) -> DataFrame:
 
 def report_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Reason and last sight of every empty cell in the host report of ``base``."""
-    inputs = Inputs.load(spark, base, stored=True)
+    inputs = Inputs.load(spark, base)
     selections = discover_in(inputs)
     return explain_gaps(host_report_of(inputs, selections), inputs, selections)
 
