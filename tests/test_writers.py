@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from loadlens.plans import derive, runs, saved
 from loadlens.plans.discovery import discover_metrics, write_resolved_lists
 from loadlens.plans.report import write_wide_csv
 from loadlens.plans.runs import write_compare_csv, write_run_reports, write_run_series, write_run_time_files
-from loadlens.plans.series import write_series
+from loadlens.plans.insight import report_gaps
+from loadlens.plans.series import series_ticks, write_series
 from loadlens.plans.window_stats import write_window_points
+from loadlens.sources import publish
 from loadlens.sources.publish import output_folder
+from loadlens.sources.store import work_folder
 
 T0 = dt.datetime(2024, 5, 12, 8, 0, 0)
 
@@ -134,3 +139,21 @@ def test_jobs_leave_their_files(spark, data_dir):
     merged = saved.merge_saved_reports(spark, base)
     for r in merged.select("root", "run_dir", "file_name", "line_no").distinct().groupBy("root").count().collect():
         assert spark.read.option("header", True).csv(f"{out}/merged/{r.root.strip('/')}.csv").count() == r["count"]
+
+
+def test_many_files_are_renamed_at_once(spark, scratch, monkeypatch):
+    both, rename = threading.Barrier(2, timeout=30), publish._rename
+
+    def met(*args):
+        both.wait()
+        rename(*args)
+
+    monkeypatch.setattr(publish, "_rename", met)
+    publish.publish_files(spark.range(2), "id", {0: "a/x.csv", 1: "b/x.csv"}, scratch, [], {"id": "id"})
+    assert [open(f"{scratch}/{f}/x.csv").read() for f in "ab"] == ["id\n0\n", "id\n1\n"]
+
+
+def test_single_reports_do_not_land_all_points(spark, data_dir, scratch):
+    base = shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/data")
+    assert derive.derive_quarantine(spark, base).count() and series_ticks(spark, base).count() and report_gaps(spark, base).count()
+    assert not os.path.exists(work_folder(spark, "points", base).removeprefix("file:"))
