@@ -310,11 +310,17 @@ def keep_one_of_each(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     first = found.where("group is not null").groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
     wordless = found.where("group is null").select("doc_id", "text_hash").distinct()
     own = free_prefix(docs)
-    kept = first.withColumn("once", F.lit(True)).union(wordless.withColumn("once", F.lit(False))).toDF(f"{own}id", f"{own}hash", f"{own}once")
-    hashed = docs.withColumn(f"{own}text", F.xxhash64(F.col("text").cast("string")))
-    same = F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.col(f"{own}text") == F.col(f"{own}hash"))
-    repeats = Window.partitionBy(f"{own}id", f"{own}hash").orderBy(F.lit(1))
-    return hashed.join(kept, same).withColumn(f"{own}nth", F.row_number().over(repeats)).where(
+    place = [f"{own}known", f"{own}id", f"{own}hash"]
+
+    def placed(rows: DataFrame, text_hash: Column) -> DataFrame:
+        number = F.col("doc_id").cast("bigint")
+        return rows.withColumns({place[0]: number.isNotNull(), place[1]: F.coalesce(number, F.lit(0)), place[2]: text_hash})
+
+    kept = first.withColumn(f"{own}once", F.lit(True)).union(wordless.withColumn(f"{own}once", F.lit(False)))
+    kept = placed(kept, F.col("text_hash")).select(*place, f"{own}once")
+    # Keys without nulls serve the join and the count of repeats alike, so texts are shuffled once.
+    repeats = Window.partitionBy(*place).orderBy(F.lit(1))
+    return placed(docs, F.xxhash64(F.col("text").cast("string"))).join(kept, place).withColumn(f"{own}nth", F.row_number().over(repeats)).where(
         (F.col(f"{own}nth") == 1) | ~F.col(f"{own}once")).select(*docs.columns)
 
 

@@ -79,6 +79,16 @@ def test_one_of_each_group_stays(docs):
     assert jaccard_join.keep_one_of_each(docs([])).count() == 0
 
 
+def test_texts_are_shuffled_once_to_keep_one_of_each(docs, spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jaccard_join.keep_one_of_each(docs([(1, "some words"), (2, "other words")]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Window" in plan.split("SortMergeJoin")[0] and "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
