@@ -181,3 +181,9 @@ def test_more_points_are_landed_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(points_module, "POINTS_PER_TASK", 1)
     assert few < points_module.tasks_for(rows) == 11
     assert sorted(r.value for r in land_points(rows, 11).collect()) == [1.0, 8.0]
+
+
+def test_an_hour_of_a_series_is_landed_by_one_task(spark):
+    rows = points(spark, [("cpu", h, f"2024-05-06 0{hour}:{m:02d}:00", 1.0) for h in ("a", "b") for hour in (1, 2) for m in range(60)])
+    hours = land_points(rows, 7).select("host", F.hour("ts"), F.spark_partition_id()).distinct()
+    assert hours.count() == 4
