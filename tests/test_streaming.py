@@ -187,3 +187,9 @@ def test_an_hour_of_a_series_is_landed_by_one_task(spark):
     rows = points(spark, [("cpu", h, f"2024-05-06 0{hour}:{m:02d}:00", 1.0) for h in ("a", "b") for hour in (1, 2) for m in range(60)])
     hours = land_points(rows, 7).select("host", F.hour("ts"), F.spark_partition_id()).distinct()
     assert hours.count() == 4
+
+
+def test_a_bucket_of_all_hosts_is_landed_by_one_task(spark):
+    rows = points(spark, [("cpu", f"h{k}", f"2024-05-06 01:00:{s:02d}", 1.0) for k in range(9) for s in (1, 9, 11, 19)])
+    landed = land_points(rows, 7, bucket_seconds=10)
+    assert landed.count() == 36 and landed.select("bucket_utc", F.spark_partition_id()).distinct().count() == 2
