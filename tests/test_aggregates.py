@@ -117,3 +117,10 @@ def test_grids_are_joined_not_written_into_the_plan(spark, capsys):
     assert grid.count() == 6_000_000
     grid.explain()
     assert len(capsys.readouterr().out) < 5_000
+
+
+def test_the_values_of_a_mode_are_dealt_to_as_many_tasks_as_asked(spark):
+    rows = spark.createDataFrame([("a", START, 0.0), ("a", START, -0.0), ("a", START, 1.0), ("b", START, 2.0)], "k string, ts timestamp_ntz, value double")
+    found = aggregate(rows, ["k"], "mode", tasks=23)
+    assert ", 23), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.k: r.value for r in found.collect()} == {"a": 0.0, "b": 2.0}
