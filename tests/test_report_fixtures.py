@@ -7,8 +7,8 @@ from helpers import lines, points, ts
 from loadlens.operators.aggregates import aggregate
 from loadlens.operators.derive import derive
 from loadlens.plans.discovery import discover_metrics_from, live_measurements
-from loadlens.plans.inputs import Inputs, matched_points, prepared_targets, prepared_windows
-from loadlens.plans.report import host_report_of, literal_selections, to_wide, write_wide_csv
+from loadlens.plans.inputs import WINDOW_KEY, Inputs, matched_points, prepared_targets, prepared_windows
+from loadlens.plans.report import host_report_of, literal_selections, report_cells, to_wide, write_wide_csv
 from loadlens.plans.series import series_catalogue_of, series_of, series_ticks_of
 from loadlens.sources.control import load_selections, load_targets, load_windows
 
@@ -142,3 +142,25 @@ def test_day_buckets_and_bucket_sums_add_up(inputs):
     cells = host_report_of(inputs, literal_selections(inputs.selections)).collect()
     window_sum = [r.value for r in cells if r.host_alias == "db1" and r.range_line == 1 and r.agg == "sum"][0]
     assert total == window_sum == 6.0
+
+
+@pytest.fixture()
+def never_broadcast_by_size(spark):
+    """As if the control files were too large for Spark to broadcast them by itself."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_points_are_not_shuffled_to_meet_targets_windows_and_names(inputs, never_broadcast_by_size):
+    selections = literal_selections(inputs.selections)
+    found = matched_points(inputs.points, inputs.targets, inputs.windows, measurements=selections)
+    assert "SortMergeJoin" not in plan_of(found)
+    cells = report_cells(inputs, inputs.windows, selections.where("agg = 'mean'"), WINDOW_KEY)
+    assert "SortMergeJoin" not in plan_of(cells)
+    assert {(r.conf_line, r.range_line): r.value for r in cells.collect()} == {(1, 1): 4.0}
