@@ -164,3 +164,10 @@ def test_points_are_not_shuffled_to_meet_targets_windows_and_names(inputs, never
     cells = report_cells(inputs, inputs.windows, selections.where("agg = 'mean'"), WINDOW_KEY)
     assert "SortMergeJoin" not in plan_of(cells)
     assert {(r.conf_line, r.range_line): r.value for r in cells.collect()} == {(1, 1): 4.0}
+
+
+def test_points_of_a_series_are_not_shuffled_to_meet_its_names(inputs, never_broadcast_by_size):
+    selections = literal_selections(inputs.selections).where("agg = 'mean'")
+    series = series_of(inputs, inputs.windows, selections, WINDOW_KEY)
+    assert "SortMergeJoin" not in plan_of(series)
+    assert {r.measurement for r in series.collect()} == {"netdata.cpu.user", "netdata.cpu.user_nice"}
