@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loadlens.llm.columns import free_prefix
 from loadlens.llm.components import components
-from loadlens.llm.texts import NOT_BLANK, mix, ngrams, word_slices
+from loadlens.llm.texts import NOT_BLANK, mix, ngrams, small_batches, word_slices
 from loadlens.operators.dims import reliable_checkpoint
 from loadlens.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def set_summaries(docs: DataFrame, n: int, percent: int) -> DataFrame:
     limit = low_limit(percent)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, keys, spare, low, sketches = [], [], [], [], []
             for grams in ngram_sets(batch.column("text"), n):
                 decide = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
@@ -266,9 +266,10 @@ def member_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             slot = batch.column("slot").to_numpy()
             picked = batch.filter(pa.array((shipped.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 == 1))
-            found = list(ngram_sets(picked.column("text"), n))
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.binary()),
-                                              pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["key", "grams"])
+            for part in small_batches([picked]):
+                found = list(ngram_sets(part.column("text"), n))
+                yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.binary()),
+                                                  pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["key", "grams"])
 
     read = docs.select(id_slot(F.col("doc_id").cast("bigint")).alias("slot"), F.col("text").cast("string").alias("text"))
     found = read.mapInArrow(sets, "key binary, grams array<bigint>")

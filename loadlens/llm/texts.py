@@ -7,7 +7,7 @@ task needs to about a hundred bytes per byte of the longest text or ``SLICE_BYTE
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -103,6 +103,18 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         row = end
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``SLICE_BYTES`` of ``text``, or one longer text.
+
+    Spark and its Python workers each hold a whole batch, and keep the memory that the largest one took.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            yield batch
+        for row, end, _, _ in text_slices(text_array(batch.column("text"))):
+            yield batch.slice(row, end - row)
+
+
 def word_slices(column: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, int, Words]]:
     """First row, last row (exclusive) and words of each slice of a text column."""
     for row, end, data, offsets in text_slices(text_array(column)):

@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from loadlens.llm.columns import free_prefix
 from loadlens.llm.learning import calibrate, in_fold, label_share, labelled_texts, logistic, shift_to_share
+from loadlens.llm.texts import small_batches
 from loadlens.sources.tables import read_table
 
 MARKER = b"#0123456789abcdefghijklmnopqrstuv#"
@@ -158,7 +159,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity"
         for batch in batches:
             gains = np.array([count_gains(x.as_py(), toxic, ordinary) for x in batch.column("text")]).reshape(-1, GAINS)
             chances = logistic(known.slope * known.margins(gains) + known.shift)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(chances, pa.float64())], [*names, into])
+            yield from small_batches([pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), pa.array(chances, pa.float64())], [*names, into])])
 
     kept = docs.select(*names)
     return kept.mapInArrow(score, StructType([*kept.schema, StructField(into, DoubleType())]))

@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from loadlens.llm.texts import ALPHANUMERIC, NOT_BLANK, SLICE_BYTES, ngrams, word_slices
+from loadlens.llm.texts import ALPHANUMERIC, NOT_BLANK, SLICE_BYTES, ngrams, small_batches, word_slices
 
 
 def words_of(texts, table):
@@ -33,3 +33,11 @@ def test_ngrams_depend_on_order_and_length():
     a = np.array([5, 6, 7], dtype=np.uint64)
     assert ngrams(a, 3)[0] != ngrams(a[::-1].copy(), 3)[0]
     assert len(ngrams(a, 4)) == 0 and len(ngrams(a[:0], 1)) == 0
+
+
+def test_large_batches_of_texts_are_cut_between_rows():
+    texts = [None, "a" * (SLICE_BYTES // 3), "", "é" * SLICE_BYTES, *["b" * 1000] * 3000, None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": pa.array(texts, pa.string())})
+    parts = list(small_batches([batch, batch.slice(0, 0), batch.slice(2, 5)]))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist() + batch.slice(2, 5).to_pylist()
+    assert all(p.num_rows == 1 or sum(len((t or "").encode()) for t in p.column("text").to_pylist()) <= SLICE_BYTES for p in parts)
